@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import pytest
 
+from starling.plans import purchase_analytics as pa
 from starling.plans import reports, staging, star
+from starling.plans import review_analytics as ra
 from tests.sqlcheck import assert_same_rows, duck
 
 CASES = [
@@ -25,6 +27,29 @@ CASES = [
     (reports.reviews_by_state_2021, reports.REVIEWS_BY_STATE_2021_SQL, True),
     (reports.devices_east, reports.DEVICES_EAST_SQL, True),
     (reports.devices_west, reports.DEVICES_WEST_SQL, True),
+    (ra.fact_coverage, ra.FACT_COVERAGE_SQL, False),
+    (ra.review_counts_by_attribute, ra.REVIEW_COUNTS_BY_ATTRIBUTE_SQL, False),
+    (ra.positive_rate_by_state, ra.POSITIVE_RATE_BY_STATE_SQL, False),
+    (ra.positive_rate_by_browser_device, ra.POSITIVE_RATE_BY_BROWSER_DEVICE_SQL, False),
+    (ra.reviews_by_month, ra.REVIEWS_BY_MONTH_SQL, False),
+    (ra.reviews_per_year_by_os, ra.REVIEWS_PER_YEAR_BY_OS_SQL, False),
+    (ra.state_device_crosstab, ra.STATE_DEVICE_CROSSTAB_SQL, False),
+    (ra.reviewer_activity, ra.REVIEWER_ACTIVITY_SQL, False),
+    (ra.customer_coverage, ra.CUSTOMER_COVERAGE_SQL, False),
+    (ra.repeated_review_ids, ra.REPEATED_REVIEW_IDS_SQL, False),
+    (ra.reviews_with_many_logs, ra.REVIEWS_WITH_MANY_LOGS_SQL, False),
+    (ra.duplicate_log_rows, ra.DUPLICATE_LOG_ROWS_SQL, False),
+    (ra.duplicate_purchase_lines, ra.DUPLICATE_PURCHASE_LINES_SQL, False),
+    (pa.spend_by_country, pa.SPEND_BY_COUNTRY_SQL, False),
+    (pa.monthly_revenue, pa.MONTHLY_REVENUE_SQL, False),
+    (pa.top_customers_by_spend, pa.TOP_CUSTOMERS_BY_SPEND_SQL, True),
+    (pa.top_products_by_revenue, pa.TOP_PRODUCTS_BY_REVENUE_SQL, True),
+    (pa.cancellation_rate_by_country, pa.CANCELLATION_RATE_BY_COUNTRY_SQL, False),
+    (pa.invoice_totals_query, pa.INVOICE_TOTALS_SQL, False),
+    (pa.customer_activity, pa.CUSTOMER_ACTIVITY_SQL, False),
+    (pa.hourly_purchase_profile, pa.HOURLY_PURCHASE_PROFILE_SQL, False),
+    (pa.returns_by_product, pa.RETURNS_BY_PRODUCT_SQL, False),
+    (pa.purchase_load_profile, pa.PURCHASE_LOAD_PROFILE_SQL, False),
 ]
 
 
