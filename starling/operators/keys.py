@@ -26,13 +26,15 @@ def hash_key(name: Column) -> Column:
 def with_keys(members: DataFrame, key: str, mode: str = "hash", name: str = "name") -> DataFrame:
     """``(key, name)`` for distinct ``members``; see the module notes on ``mode``."""
     if mode == "hash":
-        keyed = members.select(hash_key(F.col(name)).alias(key), F.col(name))
-        clashes = F.count(F.lit(1)).over(Window.partitionBy(key))
+        keyed = members.select(
+            hash_key(F.col(name)).alias(key), F.col(name),
+            F.count(F.lit(1)).over(Window.partitionBy(hash_key(F.col(name)))).alias("_clashes"),
+        )
         guard = F.when(
-            clashes > 1,
+            F.col("_clashes") > 1,
             F.raise_error(F.concat(F.lit(f"hash key collision in {key}: "), F.coalesce(F.col(name), F.lit("NULL")))),
         ).otherwise(F.lit(True))
-        return keyed.where(guard)
+        return keyed.where(guard).drop("_clashes")
     if mode == "dense":
         order = Window.orderBy(F.col(name).asc_nulls_first())
         return members.select((F.row_number().over(order) - 1).cast("long").alias(key), F.col(name))

@@ -20,13 +20,13 @@ def spark():
     session = build_session(
         "local[*]",
         app_name="starling-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"},
+        conf={
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
+            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="starling-tests-"),
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="starling-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
