@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 _INTEGER = r"^[+-]?[0-9]+(\.0*)?$"
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
-_TIMESTAMP = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# (start, length) of year, month, day, hour, minute and second in that layout.
+_TIMESTAMP_FIELDS = [(1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2)]
 
 
 def _blank(t: Column) -> Column:
@@ -21,8 +23,8 @@ def _blank(t: Column) -> Column:
 def parse_int(raw: Column) -> tuple[Column, Column]:
     """32-bit integer; a zero fraction is allowed (``17850.0`` reads as 17850)."""
     t = F.trim(raw)
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    value = F.when(t.rlike(_INTEGER), whole.try_cast("int"))
+    # The pattern admits only a zero fraction, so the decimal cast never rounds.
+    value = F.when(t.rlike(_INTEGER), t.try_cast("decimal(38,0)").try_cast("int"))
     return value, _blank(t) | value.isNotNull()
 
 
@@ -36,7 +38,7 @@ def parse_decimal(raw: Column, precision: int = 8, scale: int = 3) -> tuple[Colu
 def parse_timestamp(raw: Column) -> tuple[Column, Column]:
     """``yyyy-MM-dd HH:mm:ss`` as TIMESTAMP_NTZ; impossible calendar times fail."""
     t = F.trim(raw)
-    part = [F.regexp_extract(t, _TIMESTAMP, i).try_cast("int") for i in range(1, 7)]
+    part = [F.substring(t, pos, n).try_cast("int") for pos, n in _TIMESTAMP_FIELDS]
     in_range = (part[3] < 24) & (part[4] < 60) & (part[5] < 60)
     value = F.when(
         t.rlike(_TIMESTAMP) & in_range,

@@ -118,43 +118,47 @@ def conform_purchases(raw: DataFrame) -> DataFrame:
     """Bind the export by header name, convert to the declared types, attach a reason.
 
     Output: the eight raw columns (prefixed ``raw_``, since column names are
-    case-insensitive), the eight typed table columns and ``reason``
-    (NULL when the row fits, else the name of a failing table column).  Text is
-    kept exactly; a NULL detail becomes ''.  Numbers and the date are read after
+    case-insensitive), the eight typed table columns and ``reason`` (NULL when
+    the row fits, else the name of a failing table column).  Text is kept
+    exactly; a NULL detail becomes ''.  Numbers and the date are read after
     trimming spaces, and NULL or empty reads as NULL.
+
+    Values are converted once per row, then checked against the converted
+    columns.
     """
     names = schemas.PURCHASE_COLUMN_NAMES
-    quantity, quantity_ok = conform.parse_int(F.col("Quantity"))
-    customer, customer_ok = conform.parse_int(F.col("CustomerID"))
-    price, price_ok = conform.parse_decimal(F.col("UnitPrice"), 8, 3)
-    stamp, stamp_ok = conform.parse_timestamp(F.col("InvoiceDate"))
-    detail = F.coalesce(F.col("Description"), F.lit(""))
+    parsers = {
+        "quantity": conform.parse_int(F.col("Quantity")),
+        "invoice_date": conform.parse_timestamp(F.col("InvoiceDate")),
+        "unit_price": conform.parse_decimal(F.col("UnitPrice"), 8, 3),
+        "customer_id": conform.parse_int(F.col("CustomerID")),
+    }
+    sources = {"quantity": "Quantity", "invoice_date": "InvoiceDate", "unit_price": "UnitPrice",
+               "customer_id": "CustomerID"}
     typed = {
         "invoice_number": F.col("InvoiceNo"),
         "stock_code": F.col("StockCode"),
-        "detail": detail,
-        "quantity": quantity,
-        "invoice_date": stamp,
-        "unit_price": price,
-        "customer_id": customer,
+        "detail": F.coalesce(F.col("Description"), F.lit("")),
         "country": F.col("Country"),
+        **{c: parsed[0] for c, parsed in parsers.items()},
     }
-    checks: list[tuple[str, Column]] = [
-        ("quantity", quantity_ok),
-        ("invoice_date", stamp_ok),
-        ("unit_price", price_ok),
-        ("customer_id", customer_ok),
-    ]
+    # The conversion sits inside a generator so that a filter on ``reason``
+    # cannot be pushed below it and repeat every conversion in the predicate.
+    row = F.struct(
+        *[F.col(c).alias(RAW_PREFIX + c) for c in names],
+        *[typed[c].alias(c) for c in names.values()],
+    )
+    converted = raw.select(F.explode(F.array(row)).alias("_row")).select("_row.*")
+    checks: list[tuple[str, Column]] = []
+    for col in parsers:
+        t = F.trim(F.col(RAW_PREFIX + sources[col]))
+        checks.append((col, t.isNull() | (t == F.lit("")) | F.col(col).isNotNull()))
     for col, limit in schemas.PURCHASE_TEXT_LIMITS.items():
-        checks.append((col, conform.fits_length(typed[col], limit)))
+        checks.append((col, conform.fits_length(F.col(col), limit)))
     reason = F.lit(None).cast("string")
     for col, ok in reversed(checks):
         reason = F.when(~ok, F.lit(col)).otherwise(reason)
-    return raw.select(
-        *[F.col(c).alias(RAW_PREFIX + c) for c in names],
-        *[typed[c].alias(c) for c in names.values()],
-        reason.alias("reason"),
-    )
+    return converted.select("*", reason.alias("reason"))
 
 
 PURCHASE_COLUMNS = [f.name for f in schemas.PURCHASE.fields]
