@@ -24,7 +24,7 @@ QUANTILE_ACCURACY = 10000
 def approx_reviewers_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct reviewers per state among fact rows."""
     reviews, logs = star.review_inputs(spark, root)
-    pairs = star.pair_counts(reviews, logs, review_by=["user_id"], log_by=["location"])
+    pairs = star.pair_counts(reviews, logs, review_by=["user_id"], log_by=["location"], positive=False)
     return (pairs.groupBy(F.col("location").alias("name"))
             .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("reviewers")))
 

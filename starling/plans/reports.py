@@ -44,9 +44,9 @@ def count_reviews(reviews: DataFrame, logs: DataFrame, by: str | None, where: di
     for attr, names in (where or {}).items():
         filtered = filtered.where(F.col(attr).isin(list(names)))
     if by is None:
-        counts = star.pair_counts(reviews, filtered)
+        counts = star.pair_counts(reviews, filtered, positive=False)
         return counts.agg(F.coalesce(F.sum("reviews"), F.lit(0)).cast("long").alias("total"))
-    counts = star.pair_counts(reviews, filtered, log_by=[by]).select(
+    counts = star.pair_counts(reviews, filtered, log_by=[by], positive=False).select(
         F.col(by).alias("name"), F.col("reviews").cast("long").alias("total"))
     if not ranked:
         return counts
@@ -99,7 +99,7 @@ def reviews_by_state_in_year(reviews: DataFrame, logs: DataFrame, year: int,
     rows whose date did not read, as the result is computed (no extra pass).
     """
     dated = logs.withColumn("day", read_iso_day(F.col("date")))
-    counts = star.pair_counts(reviews, dated, log_by=["location", "day"])
+    counts = star.pair_counts(reviews, dated, log_by=["location", "day"], positive=False)
     if observation is not None:
         unreadable = F.sum(F.when(F.col("day").isNull(), F.col("reviews")).otherwise(F.lit(0)))
         counts = counts.observe(observation, F.coalesce(unreadable, F.lit(0)).alias("unreadable_dates"))

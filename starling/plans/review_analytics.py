@@ -138,7 +138,7 @@ def customer_coverage(spark: SparkSession, root: str) -> DataFrame:
     reviews, logs = star.review_inputs(spark, root)
     purchases = staging.load_purchase_table(spark, root)
     purchasers = purchases.agg(F.count_distinct("customer_id").alias("v")).withColumn("k", F.lit(0))
-    per_user = star.pair_counts(reviews, logs, review_by=["user_id"]).where(F.col("user_id").isNotNull())
+    per_user = star.pair_counts(reviews, logs, review_by=["user_id"], positive=False).where(F.col("user_id").isNotNull())
     reviewers = per_user.agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit(1))
     both = star.summarise_customers(purchases, reviews, logs).agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit(2))
     stacked = purchasers.unionByName(reviewers).unionByName(both)

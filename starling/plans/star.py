@@ -137,25 +137,28 @@ def review_fact(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- aggregated pairs
 
-def pair_counts(reviews: DataFrame, logs: DataFrame, review_by=(), log_by=()) -> DataFrame:
+def pair_counts(reviews: DataFrame, logs: DataFrame, review_by=(), log_by=(),
+                positive: bool = True) -> DataFrame:
     """Fact row counts grouped by review columns ``review_by`` and log attributes ``log_by``.
 
-    Output: the grouping columns, ``reviews`` (fact rows) and ``positive``
-    (sum of positive_review over them).  Equal to grouping the fact, but each
-    side is aggregated per id first (map-side partial aggregation), so the join
-    moves one row per id and attribute combination instead of every pair.
+    Output: the grouping columns, ``reviews`` (fact rows) and, with
+    ``positive``, the sum of positive_review over them.  Equal to grouping the
+    fact, but each side is aggregated per id first (map-side partial
+    aggregation), so the join moves one row per id and attribute combination
+    instead of every pair.  Without ``positive`` the review text is never read.
     """
     review_by, log_by = list(review_by), list(log_by)
-    r = (reviews.where(F.col("review_id").isNotNull())
-         .groupBy("review_id", *review_by)
-         .agg(F.count(F.lit(1)).alias("_r"), F.sum("positive_review").alias("_p")))
+    review_aggs = [F.count(F.lit(1)).alias("_r")]
+    if positive:
+        review_aggs.append(F.sum("positive_review").alias("_p"))
+    r = reviews.where(F.col("review_id").isNotNull()).groupBy("review_id", *review_by).agg(*review_aggs)
     lg = (complete_logs(logs).groupBy("log_id", *log_by).agg(F.count(F.lit(1)).alias("_l")))
     joined = r.join(lg, r["review_id"] == lg["log_id"], "inner")
     group = review_by + log_by
-    return joined.groupBy(*group).agg(
-        F.sum(F.col("_r") * F.col("_l")).alias("reviews"),
-        F.sum(F.col("_p") * F.col("_l")).alias("positive"),
-    )
+    totals = [F.sum(F.col("_r") * F.col("_l")).alias("reviews")]
+    if positive:
+        totals.append(F.sum(F.col("_p") * F.col("_l")).alias("positive"))
+    return joined.groupBy(*group).agg(*totals)
 
 
 def review_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,8 @@ Order and guarantees:
 
 1. every input is resolved first, so a missing export fails before anything
    is written;
-2. staged tables and quarantines are written once (the XML is parsed once);
+2. staged tables and quarantines are written once (the XML is parsed once,
+   and accepted and refused rows come from the same pass);
 3. gold tables are built from the written staged tables, so each of the seven
    gold plans starts from a compact columnar scan instead of re-running the
    staging work, and lineage is cut at that boundary;
@@ -22,12 +23,13 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling import schemas
-from starling.operators import keys as keyops
 from starling.plans import staging, star
 from starling.session import work_dir
 from starling.sources import files
@@ -42,37 +44,49 @@ def _refresh_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def refresh(spark: SparkSession, root: str, warehouse: str) -> str:
+def _write_all(tables: dict[str, DataFrame], base: str, workers: int) -> None:
+    """Write independent tables as concurrent Spark jobs (they share the cluster's slots)."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = [pool.submit(files.write_table, df, f"{base}/{name}") for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
+def refresh(spark: SparkSession, root: str, warehouse: str, workers: int = 4) -> str:
     """Run one refresh of ``warehouse`` from the raw exports under ``root``; returns its id."""
     raw = read_inputs(spark, root, ("movie_review", "log_reviews", "user_purchase"))
     rid = _refresh_id()
     base = f"{warehouse.rstrip('/')}/refresh={rid}"
 
-    shredded = staging.shred_logs(raw["log_reviews"])
-    conformed = staging.conform_purchases(raw["user_purchase"])
-    staged = {
-        "movie_review": staging.classify(raw["movie_review"]),
-        "log_reviews": staging.accepted_logs(shredded),
-        "log_rejects": staging.rejected_logs(shredded),
-        "purchase_table": staging.loaded_purchases(conformed),
-        "purchase_rejects": staging.refused_purchases(conformed),
-    }
-    for name, df in staged.items():
-        files.write_table(df, f"{base}/staging/{name}")
-    stage = {n: spark.read.parquet(f"{base}/staging/{n}") for n in staged}
+    # Each raw row is parsed or converted once; accepted and refused rows are
+    # both written from that one pass.
+    shredded = staging.shred_logs(raw["log_reviews"]).persist(StorageLevel.MEMORY_AND_DISK)
+    conformed = staging.conform_purchases(raw["user_purchase"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _write_all({
+            "movie_review": staging.classify(raw["movie_review"]),
+            "log_reviews": staging.accepted_logs(shredded),
+            "log_rejects": staging.rejected_logs(shredded),
+            "purchase_table": staging.loaded_purchases(conformed),
+            "purchase_rejects": staging.refused_purchases(conformed),
+        }, f"{base}/staging", workers)
+    finally:
+        shredded.unpersist()
+        conformed.unpersist()
+    stage = {n: spark.read.parquet(f"{base}/staging/{n}") for n in STAGED_TABLES if n != "purchase_data"}
     files.write_table(staging.clean(stage["purchase_table"]), f"{base}/staging/purchase_data")
 
     reviews = star.review_side(stage["movie_review"])
     logs = star.log_side(stage["log_reviews"])
     gold_dir = f"{base}/gold"
-    for attr, (_, table, _) in schemas.DIMENSIONS.items():
-        files.write_table(star.dimension(logs, attr), f"{gold_dir}/{table}")
-    files.write_table(star.build_fact(reviews, logs), f"{gold_dir}/review")
+    gold = {table: star.dimension(logs, attr) for attr, (_, table, _) in schemas.DIMENSIONS.items()}
+    gold["review"] = star.build_fact(reviews, logs)
+    _write_all(gold, gold_dir, workers)
     fact = spark.read.parquet(f"{gold_dir}/review")
     files.write_table(customers_from_fact(stage["purchase_table"], fact), f"{gold_dir}/customer")
 
     manifest = spark.createDataFrame([(rid, gold_dir)], "refresh_id string, gold_dir string")
-    manifest.write.mode("append").parquet(f"{warehouse.rstrip('/')}/_manifest")
+    manifest.coalesce(1).write.mode("append").parquet(f"{warehouse.rstrip('/')}/_manifest")
     return rid
 
 
@@ -126,7 +140,6 @@ def check_keys(gold: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-__all__ = ["refresh", "current_gold", "summary", "warehouse_refresh", "check_keys", "keyops"]
 
 
 # ---------------------------------------------------------------- SQL statements of the same results
