@@ -11,7 +11,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    RegexTokenizer,
+    SQLTransformer,
+    StandardScaler,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +56,7 @@ def customer_features(purchases: DataFrame) -> DataFrame:
 
 def segment_customers(purchases: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
     """K-means segments over standardised customer features; one row per customer."""
-    features = customer_features(purchases).cache()
+    features = customer_features(purchases)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
@@ -67,21 +73,25 @@ def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return segment_customers(staging.load_purchase_table(spark, root))
 
 
+# Distinct four-character pieces of every distinct word (a shorter word is its own piece).
+WORD_PIECES_SQL = (
+    "SELECT *, array_distinct(flatten(transform(array_distinct(words), "
+    "w -> transform(sequence(1, greatest(length(w) - 3, 1)), i -> substring(w, i, 4))))) AS pieces "
+    "FROM __THIS__"
+)
+
+
 def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    """Case-kept words and character 4-grams, hashed as presence flags, into an L1 logistic regression.
+    """Case-kept words cut into four-character pieces, hashed as presence flags, into a logistic regression.
 
-    Character grams let the model see a keyword inside longer words; the L1
-    penalty keeps the few grams that carry the signal.
+    Pieces let the model see a keyword inside longer words ("goodbye") while
+    keeping one feature vector per review over the whole text.
     """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=False),
-        RegexTokenizer(inputCol="text", outputCol="chars", pattern="", toLowercase=False, minTokenLength=1),
-        NGram(n=4, inputCol="chars", outputCol="grams"),
-        HashingTF(inputCol="words", outputCol="word_tf", numFeatures=num_features, binary=True),
-        HashingTF(inputCol="grams", outputCol="gram_tf", numFeatures=num_features, binary=True),
-        VectorAssembler(inputCols=["word_tf", "gram_tf"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                           regParam=0.002, elasticNetParam=1.0),
+        SQLTransformer(statement=WORD_PIECES_SQL),
+        HashingTF(inputCol="pieces", outputCol="features", numFeatures=num_features, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
     ])
 
 
@@ -98,7 +108,11 @@ def train_and_score(reviews: DataFrame, keyword: str = "good", holdout: float =
         keyword_flag(F.col("review_str"), keyword).cast("double").alias("label"),
     )
     train, test = labelled.randomSplit([1 - holdout, holdout], seed)
-    model = sentiment_pipeline().fit(train)
+    train = train.persist()
+    try:
+        model = sentiment_pipeline().fit(train)
+    finally:
+        train.unpersist()
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     scored = model.transform(labelled).select(
         "review_id", "user_id", F.col("label").cast("int").alias("positive_review"),

@@ -18,17 +18,18 @@ LOSSLESS_CSV = {
     "escape": '"',
     "quote": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
-LOSSLESS_CSV_READ = {**LOSSLESS_CSV, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+LOSSLESS_CSV_WRITE = {**LOSSLESS_CSV, "emptyValue": '""'}
+LOSSLESS_CSV_READ = {**LOSSLESS_CSV, "emptyValue": "", "multiLine": "true", "enforceSchema": "false",
+                     "mode": "FAILFAST"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header, keeping every value."""
-    df.write.mode(mode).options(**LOSSLESS_CSV).csv(path)
+    df.write.mode(mode).options(**LOSSLESS_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
