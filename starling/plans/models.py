@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (
     HashingTF,
     RegexTokenizer,
@@ -82,16 +81,18 @@ WORD_PIECES_SQL = (
 
 
 def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
-    """Case-kept words cut into four-character pieces, hashed as presence flags, into a logistic regression.
+    """Case-kept words cut into four-character pieces, hashed as presence flags, into an L1 logistic regression.
 
     Pieces let the model see a keyword inside longer words ("goodbye") while
-    keeping one feature vector per review over the whole text.
+    keeping one feature vector per review over the whole text; the L1 penalty
+    keeps the few pieces that carry the signal.
     """
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+", toLowercase=False),
         SQLTransformer(statement=WORD_PIECES_SQL),
         HashingTF(inputCol="pieces", outputCol="features", numFeatures=num_features, binary=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
+                           elasticNetParam=1.0),
     ])
 
 
@@ -99,8 +100,9 @@ def train_and_score(reviews: DataFrame, keyword: str = "good", holdout: float =
                     seed: int = SEED) -> tuple[DataFrame, float]:
     """Learn the keyword flag from review text; score every review.
 
-    Returns the scored reviews and the area under the ROC curve on the held-out
-    share of reviews that the model did not see in training.
+    Returns the scored reviews and the accuracy on the held-out share of
+    reviews that the model did not see in training (one aggregate, no data
+    brought to the driver).
     """
     labelled = reviews.select(
         F.col("id_review").alias("review_id"), F.col("cid").alias("user_id"),
@@ -113,13 +115,14 @@ def train_and_score(reviews: DataFrame, keyword: str = "good", holdout: float =
         model = sentiment_pipeline().fit(train)
     finally:
         train.unpersist()
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    hits = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"))
+    accuracy = hits.first()["a"]
     scored = model.transform(labelled).select(
         "review_id", "user_id", F.col("label").cast("int").alias("positive_review"),
         vector_to_array("probability")[1].alias("probability"),
         F.col("prediction").cast("int").alias("predicted"),
     )
-    return scored, auc
+    return scored, accuracy
 
 
 def review_sentiment_model(spark: SparkSession, root: str) -> DataFrame:

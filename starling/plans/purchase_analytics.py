@@ -1,9 +1,11 @@
 """Purchase analytics over the loaded purchase table.
 
-All of these are single aggregations keyed by country, month, invoice, customer,
-hour or stock code.  Sums and counts combine map-side, so one wholesale customer
-or one country holding a large share of the lines does not concentrate the
-shuffle; distinct counts are planned by Spark as a two-level aggregation.
+All of these are aggregations keyed by country, month, invoice, customer, hour
+or stock code.  Sums and counts combine map-side, so one wholesale customer or
+one country holding a large share of the lines does not concentrate the
+shuffle.  Distinct counts are first taken per salt bucket of the counted value
+(``salted_agg``) and then summed, so a hot group's distinct values are spread
+over many tasks; the result is exact.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling import schemas
-from starling.operators.aggregates import profile, ranked_top_k
+from starling.operators.aggregates import profile, ranked_top_k, salted_agg
 from starling.plans import staging
 
 MONEY = "decimal(38,3)"
@@ -37,18 +39,24 @@ def _loaded(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Lines, exact revenue and distinct customers per country as stored."""
-    return (_loaded(spark, root).groupBy("country")
-            .agg(F.count(F.lit(1)).alias("lines"), exact_sum().alias("revenue"),
-                 F.count_distinct("customer_id").alias("customers")))
+    return salted_agg(
+        _loaded(spark, root), ["country"], F.col("customer_id"),
+        [F.count(F.lit(1)).alias("lines"), exact_sum().alias("revenue"),
+         F.count_distinct("customer_id").alias("customers")],
+        [F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue"),
+         F.sum("customers").alias("customers")])
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Exact revenue, invoices and cancellation invoices per calendar month."""
-    p = _loaded(spark, root).where(F.col("invoice_date").isNotNull())
-    return (p.groupBy(F.date_format("invoice_date", "yyyy-MM").alias("month"))
-            .agg(exact_sum().alias("revenue"),
-                 F.count_distinct("invoice_number").alias("invoices"),
-                 F.count_distinct(cancelled(F.col("invoice_number"))).alias("cancelled_invoices")))
+    p = (_loaded(spark, root).where(F.col("invoice_date").isNotNull())
+         .withColumn("month", F.date_format("invoice_date", "yyyy-MM")))
+    return salted_agg(
+        p, ["month"], F.col("invoice_number"),
+        [exact_sum().alias("revenue"), F.count_distinct("invoice_number").alias("invoices"),
+         F.count_distinct(cancelled(F.col("invoice_number"))).alias("cancelled_invoices")],
+        [F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("invoices").alias("invoices"),
+         F.sum("cancelled_invoices").alias("cancelled_invoices")])
 
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
@@ -76,9 +84,11 @@ def top_products_by_revenue(spark: SparkSession, root: str, k: int = 20) -> Data
 
 def cancellation_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country: invoices, cancellation invoices and their share."""
-    c = (_loaded(spark, root).groupBy("country")
-         .agg(F.count_distinct("invoice_number").alias("invoices"),
-              F.count_distinct(cancelled(F.col("invoice_number"))).alias("cancelled")))
+    c = salted_agg(
+        _loaded(spark, root), ["country"], F.col("invoice_number"),
+        [F.count_distinct("invoice_number").alias("invoices"),
+         F.count_distinct(cancelled(F.col("invoice_number"))).alias("cancelled")],
+        [F.sum("invoices").alias("invoices"), F.sum("cancelled").alias("cancelled")])
     rate = F.when(F.col("invoices") > 0, F.col("cancelled").cast("double") / F.col("invoices"))
     return c.select("country", "invoices", "cancelled", rate.alias("rate"))
 
@@ -99,17 +109,24 @@ def invoice_totals_query(spark: SparkSession, root: str) -> DataFrame:
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: first and last purchase, invoices, lines and exact spend."""
     p = _loaded(spark, root).where(F.col("customer_id").isNotNull())
-    return (p.groupBy("customer_id")
-            .agg(F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"),
-                 F.count_distinct("invoice_number").alias("invoices"), F.count(F.lit(1)).alias("lines"),
-                 exact_sum().alias("spend")))
+    return salted_agg(
+        p, ["customer_id"], F.col("invoice_number"),
+        [F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"),
+         F.count_distinct("invoice_number").alias("invoices"), F.count(F.lit(1)).alias("lines"),
+         exact_sum().alias("spend")],
+        [F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
+         F.sum("invoices").alias("invoices"), F.sum("lines").alias("lines"),
+         F.sum("spend").cast(MONEY).alias("spend")])
 
 
 def hourly_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
     """Lines and invoices by hour of the day."""
-    p = _loaded(spark, root).where(F.col("invoice_date").isNotNull())
-    return (p.groupBy(F.hour("invoice_date").cast("int").alias("hour"))
-            .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_number").alias("invoices")))
+    p = (_loaded(spark, root).where(F.col("invoice_date").isNotNull())
+         .withColumn("hour", F.hour("invoice_date").cast("int")))
+    return salted_agg(
+        p, ["hour"], F.col("invoice_number"),
+        [F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_number").alias("invoices")],
+        [F.sum("lines").alias("lines"), F.sum("invoices").alias("invoices")])
 
 
 def returns_by_product(spark: SparkSession, root: str) -> DataFrame:

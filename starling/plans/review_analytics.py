@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.dates import read_iso_day
-from starling.operators.aggregates import copies
+from starling.operators.aggregates import copies, salted_agg
 from starling.plans import staging, star
 from starling.sources.tables import read_raw
 
@@ -137,7 +137,10 @@ def customer_coverage(spark: SparkSession, root: str) -> DataFrame:
     """One row: distinct purchasers, distinct reviewers in the fact, and customers on both sides."""
     reviews, logs = star.review_inputs(spark, root)
     purchases = staging.load_purchase_table(spark, root)
-    purchasers = purchases.agg(F.count_distinct("customer_id").alias("v")).withColumn("k", F.lit(0))
+    purchasers = salted_agg(
+        purchases, [], F.col("customer_id"),
+        [F.count_distinct("customer_id").alias("n")],
+        [F.coalesce(F.sum("n"), F.lit(0)).alias("v")]).withColumn("k", F.lit(0))
     per_user = star.pair_counts(reviews, logs, review_by=["user_id"], positive=False).where(F.col("user_id").isNotNull())
     reviewers = per_user.agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit(1))
     both = star.summarise_customers(purchases, reviews, logs).agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit(2))
@@ -153,10 +156,12 @@ def customer_coverage(spark: SparkSession, root: str) -> DataFrame:
 def repeated_review_ids(spark: SparkSession, root: str) -> DataFrame:
     """Review ids in more than one exported row, with the number of distinct versions."""
     raw = read_raw(spark, root, "movie_review").where(F.col("id_review").isNotNull())
-    return (raw.groupBy("id_review")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct(F.struct("cid", "review_str")).alias("versions"))
-            .where(F.col("rows") > 1))
+    version = F.struct("cid", "review_str")
+    counted = salted_agg(
+        raw, ["id_review"], version,
+        [F.count(F.lit(1)).alias("rows"), F.count_distinct(version).alias("versions")],
+        [F.sum("rows").alias("rows"), F.sum("versions").alias("versions")])
+    return counted.where(F.col("rows") > 1)
 
 
 def reviews_with_many_logs(spark: SparkSession, root: str) -> DataFrame:

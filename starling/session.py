@@ -8,10 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from runtime
 # sizes (small sides become broadcasts only when measured small), splits skewed
-# partitions and coalesces small shuffle outputs.
+# partitions and coalesces small shuffle outputs.  For large inputs, set
+# spark.sql.shuffle.partitions to about the shuffled bytes / 128MB; adaptive
+# execution then merges partitions that turn out small.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.session.timeZone": "UTC",

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from pathlib import Path
 
 import pytest
 
-from starling.session import build_session
+from starling.session import build_session, work_dir
 
 
 def data_root() -> Path:
@@ -23,10 +22,10 @@ def spark():
         conf={
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
-            "spark.checkpoint.dir": tempfile.mkdtemp(prefix="starling-tests-"),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    work_dir(session)
     yield session
     session.stop()
 

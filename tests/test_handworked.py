@@ -179,6 +179,9 @@ def test_purchase_conversion_edges(spark):
 
 def test_unreadable_dates_are_observed(spark):
     from pyspark.sql import Observation
+    # A session of its own: after an observed query, Spark 4.1 fails to
+    # serialize some later ML tasks of the same session.
+    spark = spark.newSession()
     reviews = spark.createDataFrame([("1", "good", "1"), ("1", "x", "2")], schemas.MOVIE_REVIEW_RAW)
     logs = spark.createDataFrame([("1", wrap("04-25-2021", "M", "Linux", "Texas")),
                                   ("2", wrap("2021-04-25", "M", "Linux", "Texas"))], schemas.LOG_REVIEWS_RAW)

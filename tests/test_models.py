@@ -7,8 +7,11 @@ from starling.sources.tables import read_raw
 
 
 def test_sentiment_model_generalises(spark, sf001):
-    scored, auc = models.train_and_score(read_raw(spark, sf001, "movie_review"))
-    assert auc > 0.9
+    reviews = read_raw(spark, sf001, "movie_review")
+    scored, accuracy = models.train_and_score(reviews)
+    positives = staging.classify(reviews).agg({"positive_review": "avg"}).first()[0]
+    majority = max(positives, 1 - positives)
+    assert accuracy > 0.9 and accuracy > majority + 0.2
     assert scored.count() == read_raw(spark, sf001, "movie_review").count()
 
 
