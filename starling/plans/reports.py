@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.dates import read_iso_day
+from starling.operators import keys as keyops
 from starling.operators.aggregates import top_k
 from starling.plans import star
 
@@ -55,13 +56,22 @@ def count_reviews(reviews: DataFrame, logs: DataFrame, by: str | None, where: di
 
 def count_reviews_in_star(fact: DataFrame, dims: dict[str, DataFrame], by: str | None,
                           where: dict | None = None, limit: int | None = REPORT_LIMIT,
-                          ranked: bool = True) -> DataFrame:
-    """``count_reviews`` over a written star: ``fact`` and ``dims`` (attribute -> dimension)."""
+                          ranked: bool = True, keys: str = "hash") -> DataFrame:
+    """``count_reviews`` over a written star: ``fact`` and ``dims`` (attribute -> dimension).
+
+    With hash keys the name filters become literal key lists (the key of a name
+    is known without reading the dimension), which Parquet scans of the fact
+    can use to skip row groups.  Other keys are matched with a semi-join on the
+    filtered dimension, which adaptive execution broadcasts when it is small.
+    """
     rows = fact
     for attr, names in (where or {}).items():
         key = star.key_column(attr)
-        allowed = dims[attr].where(F.col("name").isin(list(names))).select(key)
-        rows = rows.join(allowed, key, "left_semi")
+        if keys == "hash":
+            rows = rows.where(F.col(key).isin([keyops.hash_key(F.lit(n)) for n in names]))
+        else:
+            allowed = dims[attr].where(F.col("name").isin(list(names))).select(key)
+            rows = rows.join(allowed, key, "left_semi")
     if by is None:
         return rows.agg(F.count(F.lit(1)).alias("total"))
     key = star.key_column(by)

@@ -80,7 +80,8 @@ def refresh(spark: SparkSession, root: str, warehouse: str, workers: int = 4) ->
     logs = star.log_side(stage["log_reviews"])
     gold_dir = f"{base}/gold"
     gold = {table: star.dimension(logs, attr) for attr, (_, table, _) in schemas.DIMENSIONS.items()}
-    gold["review"] = star.build_fact(reviews, logs)
+    # Clustering fact files by location key lets report filters on states skip row groups.
+    gold["review"] = star.build_fact(reviews, logs).sortWithinPartitions("location_id")
     _write_all(gold, gold_dir, workers)
     fact = spark.read.parquet(f"{gold_dir}/review")
     files.write_table(customers_from_fact(stage["purchase_table"], fact), f"{gold_dir}/customer")

@@ -56,3 +56,13 @@ def test_failed_refresh_leaves_published_tables(spark, refreshed, odd):
         warehouse.refresh(spark, root, wh)
     after = {t: df.count() for t, df in warehouse.current_gold(spark, wh).items()}
     assert before == after
+
+
+def test_reports_over_a_dense_key_star(spark, sf001):
+    reviews, logs = star.review_inputs(spark, sf001)
+    dims = {a: star.dimension(logs, a, "dense") for a in star.ATTRIBUTES}
+    fact = star.build_fact(reviews, logs, dims, "dense")
+    for by, where in [("location", {"browser": ["Chrome"]}), ("device", {"location": reports.WEST_STATES})]:
+        a = reports.count_reviews_in_star(fact, dims, by, where, keys="dense")
+        b = reports.count_reviews(reviews, logs, by, where)
+        assert rows_of_spark(a) == rows_of_spark(b)
