@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starling.functions.dates import read_iso_day
+from starling.functions.dates import read_day
 from starling.operators import keys as keyops
 from starling.operators.aggregates import top_k
 from starling.plans import star
@@ -101,14 +101,15 @@ def chrome_reviews_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reviews_by_state_in_year(reviews: DataFrame, logs: DataFrame, year: int,
-                             observation: Observation | None = None) -> DataFrame:
-    """States ranked by reviews whose log date (``yyyy-MM-dd``) falls in ``year``.
+                             observation: Observation | None = None,
+                             date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """States ranked by reviews whose log date (read in ``date_format``) falls in ``year``.
 
     Dates in another layout or impossible dates are not counted.  When an
     ``observation`` is given it records ``unreadable_dates``, the number of fact
     rows whose date did not read, as the result is computed (no extra pass).
     """
-    dated = logs.withColumn("day", read_iso_day(F.col("date")))
+    dated = logs.withColumn("day", read_day(F.col("date"), date_format))
     counts = star.pair_counts(reviews, dated, log_by=["location", "day"], positive=False)
     if observation is not None:
         unreadable = F.sum(F.when(F.col("day").isNull(), F.col("reviews")).otherwise(F.lit(0)))

@@ -90,9 +90,27 @@ def shred_logs(logs: DataFrame, record_tag: str = "log", browsers: dict | None =
 STAGED_LOG_COLUMNS = [f.name for f in schemas.STAGED_LOGS.fields]
 
 
-def accepted_logs(shredded: DataFrame) -> DataFrame:
-    """Staged log rows (the eight columns) of logs that passed every check."""
-    return shredded.where(F.col("reason").isNull()).select(*STAGED_LOG_COLUMNS)
+ON_ERROR = ("quarantine", "fail")
+
+
+def _refuse(rows: DataFrame, on_error: str, what: str, key: str) -> DataFrame:
+    """Keep rows without a reason; with ``fail`` the first refused row aborts the job."""
+    if on_error == "quarantine":
+        return rows.where(F.col("reason").isNull())
+    if on_error == "fail":
+        message = F.concat(F.lit(f"refused {what} "), F.coalesce(F.col(key), F.lit("NULL")),
+                           F.lit(": "), F.col("reason"))
+        return rows.where(F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+    raise ValueError(f"on_error must be one of {ON_ERROR}, got {on_error!r}")
+
+
+def accepted_logs(shredded: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Staged log rows (the eight columns) of logs that passed every check.
+
+    With ``on_error="fail"`` a refused log aborts the job instead of being set
+    aside.
+    """
+    return _refuse(shredded, on_error, "log", "id_review").select(*STAGED_LOG_COLUMNS)
 
 
 def rejected_logs(shredded: DataFrame) -> DataFrame:
@@ -102,12 +120,12 @@ def rejected_logs(shredded: DataFrame) -> DataFrame:
 
 def parse_logs(spark: SparkSession, root: str) -> DataFrame:
     """Staged logs: accepted rows of the raw log export under ``root``."""
-    return accepted_logs(shred_logs(read_raw(spark, root, "log_reviews")))
+    return accepted_logs(shred_logs(read_raw(spark, root, "log_reviews", spread_rows=True)))
 
 
 def log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined logs of the raw log export under ``root``, with reasons."""
-    return rejected_logs(shred_logs(read_raw(spark, root, "log_reviews")))
+    return rejected_logs(shred_logs(read_raw(spark, root, "log_reviews", spread_rows=True)))
 
 
 # ---------------------------------------------------------------- purchases
@@ -164,9 +182,13 @@ def conform_purchases(raw: DataFrame) -> DataFrame:
 PURCHASE_COLUMNS = [f.name for f in schemas.PURCHASE.fields]
 
 
-def loaded_purchases(conformed: DataFrame) -> DataFrame:
-    """Rows that fit the purchase table, in its column order and types."""
-    return conformed.where(F.col("reason").isNull()).select(*PURCHASE_COLUMNS)
+def loaded_purchases(conformed: DataFrame, on_error: str = "quarantine") -> DataFrame:
+    """Rows that fit the purchase table, in its column order and types.
+
+    With ``on_error="fail"`` a refused line aborts the job instead of being set
+    aside.
+    """
+    return _refuse(conformed, on_error, "purchase line", RAW_PREFIX + "InvoiceNo").select(*PURCHASE_COLUMNS)
 
 
 def refused_purchases(conformed: DataFrame) -> DataFrame:
@@ -177,12 +199,12 @@ def refused_purchases(conformed: DataFrame) -> DataFrame:
 
 def load_purchase_table(spark: SparkSession, root: str) -> DataFrame:
     """Typed purchase table rows conformed from the raw purchase export under ``root``."""
-    return loaded_purchases(conform_purchases(read_raw(spark, root, "user_purchase")))
+    return loaded_purchases(conform_purchases(read_raw(spark, root, "user_purchase", spread_rows=True)))
 
 
 def purchase_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Purchase export lines refused by the purchase table, with a failing column."""
-    return refused_purchases(conform_purchases(read_raw(spark, root, "user_purchase")))
+    return refused_purchases(conform_purchases(read_raw(spark, root, "user_purchase", spread_rows=True)))
 
 
 def clean(purchases: DataFrame, token: str = "&quote") -> DataFrame:

@@ -54,7 +54,7 @@ def _write_all(tables: dict[str, DataFrame], base: str, workers: int) -> None:
 
 def refresh(spark: SparkSession, root: str, warehouse: str, workers: int = 4) -> str:
     """Run one refresh of ``warehouse`` from the raw exports under ``root``; returns its id."""
-    raw = read_inputs(spark, root, ("movie_review", "log_reviews", "user_purchase"))
+    raw = read_inputs(spark, root, ("movie_review", "log_reviews", "user_purchase"), spread_rows=True)
     rid = _refresh_id()
     base = f"{warehouse.rstrip('/')}/refresh={rid}"
 

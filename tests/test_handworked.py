@@ -190,3 +190,24 @@ def test_unreadable_dates_are_observed(spark):
     obs = Observation("dates")
     assert rows(reports.reviews_by_state_in_year(r, lg, 2021, obs)) == [("Texas", 1)]
     assert obs.get["unreadable_dates"] == 1
+
+
+def test_fail_mode_aborts_on_a_refused_row(spark):
+    logs = spark.createDataFrame([("1", wrap("2021-01-01", "M", "Linux", "Texas")), ("2", None)],
+                                 schemas.LOG_REVIEWS_RAW)
+    with pytest.raises(Exception, match="refused log 2"):
+        staging.accepted_logs(staging.shred_logs(logs), on_error="fail").collect()
+    purchases = spark.createDataFrame([("I1", "S", "d", "x", STAMP, "1", None, "X")], schemas.USER_PURCHASE_RAW)
+    with pytest.raises(Exception, match="refused purchase line I1"):
+        staging.loaded_purchases(staging.conform_purchases(purchases), on_error="fail").collect()
+    ok = spark.createDataFrame([("1", wrap("2021-01-01", "M", "Linux", "Texas"))], schemas.LOG_REVIEWS_RAW)
+    assert staging.accepted_logs(staging.shred_logs(ok), on_error="fail").count() == 1
+
+
+def test_year_report_reads_another_date_layout(spark):
+    reviews = spark.createDataFrame([("1", "good", "1")], schemas.MOVIE_REVIEW_RAW)
+    logs = spark.createDataFrame([("1", wrap("04-25-2021", "M", "Linux", "Texas"))], schemas.LOG_REVIEWS_RAW)
+    r = star.review_side(staging.classify(reviews))
+    lg = star.log_side(staging.accepted_logs(staging.shred_logs(logs)))
+    assert rows(reports.reviews_by_state_in_year(r, lg, 2021)) == []
+    assert rows(reports.reviews_by_state_in_year(r, lg, 2021, date_format="MM-dd-yyyy")) == [("Texas", 1)]
