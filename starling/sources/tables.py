@@ -59,19 +59,20 @@ def read_inputs(spark: SparkSession, root: str, names, spread_rows: bool = False
     return {n: read_raw(spark, root, n, spread_rows) for n in names}
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False,
+                 options: dict | None = None) -> DataFrame:
     """A raw CSV export with a header, bound by column name, all values as text.
 
-    ``multi_line`` reads quoted values that span lines; it makes each file a
-    single split, so keep it off for exports that do not need it.
+    Columns are matched by header name, so an export with reordered columns
+    reads the same; a missing column raises.  ``multi_line`` reads quoted values
+    that span lines; it makes each file a single split, so keep it off for
+    exports that do not need it.
     """
     schema = schemas.RAW_SCHEMAS[name]
-    df = (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .schema(schema)
-        .csv(path)
-    )
-    return df.select([f.name for f in schema.fields])
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("multiLine", multi_line).option("escape", '"'))
+    df = reader.options(**(options or {})).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"{path}: header lacks {missing}")
+    return df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])

@@ -13,7 +13,7 @@ import pytest
 from starling import schemas
 from starling.plans import exports, staging
 from starling.sources import files
-from starling.sources.tables import read_raw
+from starling.sources.tables import read_raw, read_raw_csv
 from tests.sqlcheck import rows_of_spark
 
 # Values chosen to break naive CSV handling; made up for the test.
@@ -27,6 +27,9 @@ TRICKY = [
 ]
 
 
+STAMP_TEXT = "2021-03-01 08:26:00"
+
+
 def _fresh():
     return tempfile.mkdtemp(prefix="io-test-")
 
@@ -79,3 +82,19 @@ def test_missing_input_fails_before_writing(spark, odd):
     with pytest.raises(FileNotFoundError):
         exports.land(spark, root, raw_layer)
     assert not os.path.exists(raw_layer)
+
+
+def test_raw_csv_binds_columns_by_name(spark):
+    path = f"{_fresh()}/raw_csv"
+    # Made-up purchase lines whose columns arrive in another order.
+    df = spark.createDataFrame(
+        [("France", "17850.0", "2.55", STAMP_TEXT, "6", '7" pan, steel', "00123", "I1")],
+        "Country string, CustomerID string, UnitPrice string, InvoiceDate string, Quantity string, "
+        "Description string, StockCode string, InvoiceNo string")
+    df.write.option("header", True).option("escape", '"').csv(path)
+    raw = read_raw_csv(spark, path, "user_purchase")
+    assert raw.columns == [f.name for f in schemas.USER_PURCHASE_RAW.fields]
+    row = raw.collect()[0]
+    assert (row.InvoiceNo, row.StockCode, row.Description, row.CustomerID) == ("I1", "00123", '7" pan, steel', "17850.0")
+    loaded = staging.loaded_purchases(staging.conform_purchases(raw)).collect()[0]
+    assert loaded.customer_id == 17850 and loaded.stock_code == "00123"
