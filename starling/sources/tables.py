@@ -37,10 +37,12 @@ def spread(df: DataFrame) -> DataFrame:
     out evenly first; a normal large input already has many splits and is left
     as it is, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a session without RDD access (Spark Connect) keeps the scan as it is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_raw(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:

@@ -98,3 +98,13 @@ def test_raw_csv_binds_columns_by_name(spark):
     assert (row.InvoiceNo, row.StockCode, row.Description, row.CustomerID) == ("I1", "00123", '7" pan, steel', "17850.0")
     loaded = staging.loaded_purchases(staging.conform_purchases(raw)).collect()[0]
     assert loaded.customer_id == 17850 and loaded.stock_code == "00123"
+
+
+def test_landing_as_csv_keeps_values(spark, odd):
+    raw_layer = f"{_fresh()}/raw"
+    summary = {r.table_name: r.rows for r in exports.land(spark, odd, raw_layer, fmt="csv").collect()}
+    for name in exports.LANDED_TABLES:
+        source = read_raw(spark, odd, name)
+        landed = files.read_csv(spark, f"{raw_layer}/{name}", schemas.RAW_SCHEMAS[name])
+        assert summary[name] == source.count()
+        assert Counter(rows_of_spark(landed)) == Counter(rows_of_spark(source))
