@@ -10,6 +10,8 @@ thousand groups, so the only wide step is one small join of per-id counts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,9 @@ from starling.functions.dates import read_day
 from starling.operators import keys as keyops
 from starling.operators.aggregates import top_k
 from starling.plans import star
+from starling.session import work_dir
+
+log = logging.getLogger(__name__)
 
 # State names of the report filters.
 THREE_STATES = ["California", "New York", "Texas"]
@@ -120,10 +125,30 @@ def reviews_by_state_in_year(reviews: DataFrame, logs: DataFrame, year: int,
     return top_k(per_state, [F.col("total").desc(), F.col("name").asc()], REPORT_LIMIT)
 
 
+def state_year_counts_with_unreadable(reviews: DataFrame, logs: DataFrame, year: int,
+                                      date_format: str = "yyyy-MM-dd") -> tuple[DataFrame, int]:
+    """``reviews_by_state_in_year`` plus the number of fact rows whose date did not read.
+
+    The per-(state, day) counts are computed once and checkpointed (they hold
+    one row per state and day), then both answers are read from them.
+    """
+    work_dir(reviews.sparkSession)
+    dated = logs.withColumn("day", read_day(F.col("date"), date_format))
+    counts = star.pair_counts(reviews, dated, log_by=["location", "day"], positive=False).checkpoint()
+    unreadable = counts.where(F.col("day").isNull()).agg(F.sum("reviews")).first()[0] or 0
+    per_state = (counts.where(F.year("day") == F.lit(year))
+                 .groupBy(F.col("location").alias("name"))
+                 .agg(F.sum("reviews").cast("long").alias("total")))
+    return top_k(per_state, [F.col("total").desc(), F.col("name").asc()], REPORT_LIMIT), int(unreadable)
+
+
 def reviews_by_state_2021(spark: SparkSession, root: str) -> DataFrame:
-    """States ranked by reviews whose log date falls in 2021."""
+    """States ranked by reviews whose log date falls in 2021; logs how many dates did not read."""
     reviews, logs = star.review_inputs(spark, root)
-    return reviews_by_state_in_year(reviews, logs, 2021)
+    ranked, unreadable = state_year_counts_with_unreadable(reviews, logs, 2021)
+    log.info("reviews_by_state_2021: %d fact rows have a log date that does not read as yyyy-MM-dd",
+             unreadable)
+    return ranked
 
 
 def devices_east(spark: SparkSession, root: str) -> DataFrame:

@@ -211,3 +211,14 @@ def test_year_report_reads_another_date_layout(spark):
     lg = star.log_side(staging.accepted_logs(staging.shred_logs(logs)))
     assert rows(reports.reviews_by_state_in_year(r, lg, 2021)) == []
     assert rows(reports.reviews_by_state_in_year(r, lg, 2021, date_format="MM-dd-yyyy")) == [("Texas", 1)]
+
+
+def test_unreadable_dates_are_counted(spark):
+    reviews = spark.createDataFrame([("1", "good", "1"), ("1", "x", "2"), ("2", "x", "3")], schemas.MOVIE_REVIEW_RAW)
+    logs = spark.createDataFrame([("1", wrap("04-25-2021", "M", "Linux", "Texas")),
+                                  ("2", wrap("2021-04-25", "M", "Linux", "Texas")),
+                                  ("3", wrap("2021-02-30", "M", "Linux", "Ohio"))], schemas.LOG_REVIEWS_RAW)
+    r = star.review_side(staging.classify(reviews))
+    lg = star.log_side(staging.accepted_logs(staging.shred_logs(logs)))
+    ranked, unreadable = reports.state_year_counts_with_unreadable(r, lg, 2021)
+    assert rows(ranked) == [("Texas", 1)] and unreadable == 2
