@@ -10,7 +10,7 @@ over many tasks; the result is exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling import schemas
@@ -106,6 +106,20 @@ def invoice_totals_query(spark: SparkSession, root: str) -> DataFrame:
     return invoice_totals(_loaded(spark, root))
 
 
+def invoice_size_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many invoices have each number of lines, with their share of all invoices.
+
+    Built on ``invoice_totals`` (one row per invoice), so the second grouping
+    runs over invoices, not lines; the share divides by the global invoice
+    count, taken from the same aggregate.
+    """
+    per_size = (invoice_totals(_loaded(spark, root)).groupBy("lines")
+                .agg(F.count(F.lit(1)).alias("invoices")))
+    return per_size.select(
+        "lines", "invoices",
+        (F.col("invoices") / F.sum("invoices").over(Window.partitionBy())).alias("share"))
+
+
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: first and last purchase, invoices, lines and exact spend."""
     p = _loaded(spark, root).where(F.col("customer_id").isNotNull())
@@ -187,6 +201,12 @@ INVOICE_TOTALS_SQL = f"""{_L}
 SELECT invoice_number, count(*) AS lines, sum(quantity)::BIGINT AS units, {_S} AS total
 FROM loaded_purchases WHERE invoice_number IS NOT NULL GROUP BY invoice_number"""
 
+INVOICE_SIZE_PROFILE_SQL = f"""{_L}
+SELECT lines, invoices, invoices / sum(invoices) OVER () AS share
+FROM (SELECT lines, count(*) AS invoices FROM (
+        SELECT invoice_number, count(*) AS lines FROM loaded_purchases
+        WHERE invoice_number IS NOT NULL GROUP BY invoice_number) GROUP BY lines)"""
+
 CUSTOMER_ACTIVITY_SQL = f"""{_L}
 SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS last_purchase,
        count(DISTINCT invoice_number) AS invoices, count(*) AS lines, {_S} AS spend

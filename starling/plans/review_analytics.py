@@ -105,6 +105,16 @@ def reviews_per_year_by_os(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.sum("reviews").cast("long").alias("total")))
 
 
+def reviews_by_state_and_month(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows and positives per state and calendar month of readable log dates (trend report)."""
+    reviews, logs = star.review_inputs(spark, root)
+    c = (star.pair_counts(reviews, _dated_logs(logs), log_by=["location", "day"])
+         .where(F.col("day").isNotNull()))
+    return (c.groupBy(F.col("location").alias("name"), F.date_format("day", "yyyy-MM").alias("month"))
+            .agg(F.sum("reviews").cast("long").alias("reviews"),
+                 F.sum("positive").cast("long").alias("positive")))
+
+
 MAIN_DEVICES = {"computer": "Computer", "mobile": "Mobile", "tablet": "Tablet"}
 
 
@@ -223,6 +233,11 @@ REVIEWS_BY_MONTH_SQL = f"""{_W}
 SELECT strftime(d, '%Y-%m') AS month, count(*) AS reviews, sum(positive_review)::BIGINT AS positive
 FROM (SELECT *, {_DAY} AS d FROM fact_rows) WHERE d IS NOT NULL GROUP BY 1"""
 
+REVIEWS_BY_STATE_AND_MONTH_SQL = f"""{_W}
+SELECT location AS name, strftime(d, '%Y-%m') AS month, count(*) AS reviews,
+       sum(positive_review)::BIGINT AS positive
+FROM (SELECT *, {_DAY} AS d FROM fact_rows) WHERE d IS NOT NULL GROUP BY 1, 2"""
+
 REVIEWS_PER_YEAR_BY_OS_SQL = f"""{_W}
 SELECT year(d)::INTEGER AS year, os, count(*) AS total
 FROM (SELECT *, {_DAY} AS d FROM fact_rows) WHERE d IS NOT NULL GROUP BY 1, 2"""

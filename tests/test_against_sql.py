@@ -33,6 +33,7 @@ CASES = [
     (ra.positive_rate_by_browser_device, ra.POSITIVE_RATE_BY_BROWSER_DEVICE_SQL, False),
     (ra.reviews_by_month, ra.REVIEWS_BY_MONTH_SQL, False),
     (ra.reviews_per_year_by_os, ra.REVIEWS_PER_YEAR_BY_OS_SQL, False),
+    (ra.reviews_by_state_and_month, ra.REVIEWS_BY_STATE_AND_MONTH_SQL, False),
     (ra.state_device_crosstab, ra.STATE_DEVICE_CROSSTAB_SQL, False),
     (ra.reviewer_activity, ra.REVIEWER_ACTIVITY_SQL, False),
     (ra.customer_coverage, ra.CUSTOMER_COVERAGE_SQL, False),
@@ -47,6 +48,7 @@ CASES = [
     (pa.cancellation_rate_by_country, pa.CANCELLATION_RATE_BY_COUNTRY_SQL, False),
     (pa.invoice_totals_query, pa.INVOICE_TOTALS_SQL, False),
     (pa.customer_activity, pa.CUSTOMER_ACTIVITY_SQL, False),
+    (pa.invoice_size_profile, pa.INVOICE_SIZE_PROFILE_SQL, False),
     (pa.hourly_purchase_profile, pa.HOURLY_PURCHASE_PROFILE_SQL, False),
     (pa.returns_by_product, pa.RETURNS_BY_PRODUCT_SQL, False),
     (pa.purchase_load_profile, pa.PURCHASE_LOAD_PROFILE_SQL, False),
