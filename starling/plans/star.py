@@ -21,7 +21,6 @@ from starling import schemas
 from starling.functions.text import trim_to_null
 from starling.operators import keys as keyops
 from starling.plans import staging
-from starling.sources.tables import read_raw
 
 # Attribute name -> staged log column, in fact column order.
 ATTRIBUTES = {"location": "location", "browser": "browser", "device": "device", "date": "log_date", "os": "os"}
@@ -70,35 +69,34 @@ def dimension(logs: DataFrame, attribute: str, keys: str = "hash") -> DataFrame:
     return keyops.with_keys(members, key_column(attribute), keys)
 
 
-def _dimension_query(attribute: str):
-    def build(spark: SparkSession, root: str) -> DataFrame:
-        return dimension(log_side(staging.parse_logs(spark, root)), attribute)
-    return build
+def dimension_from_exports(spark: SparkSession, root: str, attribute: str, keys: str = "hash") -> DataFrame:
+    """Dimension ``attribute`` over the accepted logs of the raw log export under ``root``."""
+    return dimension(log_side(staging.parse_logs(spark, root)), attribute, keys)
 
 
 def dim_device(spark: SparkSession, root: str) -> DataFrame:
     """Device dimension over the accepted logs of the raw log export under ``root``."""
-    return _dimension_query("device")(spark, root)
+    return dimension_from_exports(spark, root, "device")
 
 
 def dim_os(spark: SparkSession, root: str) -> DataFrame:
     """Operating-system dimension over the accepted logs under ``root``."""
-    return _dimension_query("os")(spark, root)
+    return dimension_from_exports(spark, root, "os")
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
     """Date dimension (log date text, unparsed) over the accepted logs under ``root``."""
-    return _dimension_query("date")(spark, root)
+    return dimension_from_exports(spark, root, "date")
 
 
 def dim_location(spark: SparkSession, root: str) -> DataFrame:
     """Location dimension over the accepted logs under ``root``."""
-    return _dimension_query("location")(spark, root)
+    return dimension_from_exports(spark, root, "location")
 
 
 def dim_browser(spark: SparkSession, root: str) -> DataFrame:
     """Browser dimension over the accepted logs under ``root``."""
-    return _dimension_query("browser")(spark, root)
+    return dimension_from_exports(spark, root, "browser")
 
 
 # ---------------------------------------------------------------- fact
