@@ -6,8 +6,11 @@ fact compute its keys without joining the dimension.  A guard in the plan
 raises if two names of one dimension ever share a key.
 
 ``dense`` keys number the members from 0 in name order, NULL first.  They are
-compact but need one ordered pass over all members (a single task), so they
-suit small dimensions only, and a new member shifts the keys after it.
+compact, but a new member shifts the keys after it.  They are assigned without
+a single-task sort: members are range-partitioned by name and written once
+(checkpointed, so every later read sees the same partitions), each range
+numbers its members locally, and a running sum over the per-range counts (one
+row per range, broadcast) turns local numbers into global ones.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.session import work_dir
+
 KEY_MODES = ("hash", "dense")
 
 
@@ -36,6 +41,21 @@ def with_keys(members: DataFrame, key: str, mode: str = "hash", name: str = "nam
         ).otherwise(F.lit(True))
         return keyed.where(guard).drop("_clashes")
     if mode == "dense":
-        order = Window.orderBy(F.col(name).asc_nulls_first())
-        return members.select((F.row_number().over(order) - 1).cast("long").alias(key), F.col(name))
+        return _dense_keys(members, key, name)
     raise ValueError(f"keys must be one of {KEY_MODES}, got {mode!r}")
+
+
+def _dense_keys(members: DataFrame, key: str, name: str) -> DataFrame:
+    spark = members.sparkSession
+    work_dir(spark)
+    ranges = max(1, spark.sparkContext.defaultParallelism)
+    order = F.col(name).asc_nulls_first()
+    ranged = (members.select(F.col(name)).repartitionByRange(ranges, order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.row_number().over(Window.partitionBy("_range").orderBy(order))
+    numbered = ranged.withColumn("_local", local)
+    return (numbered.join(F.broadcast(offsets), "_range")
+            .select((F.col("_offset") + F.col("_local") - 1).cast("long").alias(key), F.col(name)))
