@@ -3,9 +3,10 @@
 All six warehouse reports are presets of ``count_reviews``.  Filters on member
 names are applied to the log side before anything is joined, each side is
 collapsed per id first, and the final ranking is a top-k over at most a few
-thousand groups, so the only wide step is one small join of per-id counts.
-``count_reviews_in_star`` answers the same question over written gold tables
-(fact plus dimensions), where dimensions are filtered first and joined by key.
+thousand groups, so every shuffle moves per-id or per-member counts rather
+than fact rows.  ``count_reviews_in_star`` answers the same question over
+written gold tables (fact plus dimensions) by filtering the fact on member
+keys and naming the counted keys at the end.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from starling.session import work_dir
 
 log = logging.getLogger(__name__)
 
-# State names of the report filters.
+# Member names the report presets filter on: states and Apple operating systems.
 THREE_STATES = ["California", "New York", "Texas"]
 APPLE_OS = ["Apple iOS", "Apple MacOS"]
 EAST_STATES = [
