@@ -8,7 +8,10 @@ Customer table
     recomputed, from the parts of all batches up to this one, and written as
     this batch's changes.  The table is the latest change per customer.  Parts
     and changes of a batch are rewritten, never appended, so applying a batch
-    twice (a retry or a restart) changes nothing.
+    twice (a retry or a restart) changes nothing.  Every ``compact_every``
+    batches the parts so far are folded into one snapshot per key, so a batch
+    reads the latest snapshot plus the few parts written since, not every part
+    ever written.
 
 Location dimension
     New members of a batch (names not seen in earlier batches) get keys after
@@ -51,9 +54,40 @@ def _empty(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], schemas.RAW_SCHEMAS[name])
 
 
+# Part table -> (schema, key columns, summed columns).
+PARTS = {
+    "spend_parts": (SPEND_PARTS, ["customer_id"], ["spend", "lines"]),
+    "review_parts": (REVIEW_PARTS, ["review_id", "user_id"], ["n", "pos"]),
+    "log_parts": (LOG_PARTS, ["log_id"], ["n"]),
+}
+
+
+def _parts_through(spark: SparkSession, store: str, part: str, batch_id: int) -> DataFrame:
+    """Rows of ``part`` covering batches 0..batch_id: the latest snapshot below it plus later parts.
+
+    Snapshot rows carry batch id -1, so they never pass for the current batch.
+    """
+    schema, _, _ = PARTS[part]
+    snapshots = read_batches(spark, f"{store}/{part}_snapshot", schema, keep_batch=True, before=batch_id)
+    last = snapshots.agg(F.max(BATCH).alias("m")).first()["m"]
+    recent = read_batches(spark, f"{store}/{part}", schema, keep_batch=True, before=batch_id + 1)
+    if last is None:
+        return recent
+    folded = snapshots.where(F.col(BATCH) == last).withColumn(BATCH, F.lit(-1).cast("long"))
+    return folded.unionByName(recent.where(F.col(BATCH) > last))
+
+
+def _snapshot(spark: SparkSession, store: str, batch_id: int) -> None:
+    """Fold every part of batches 0..batch_id into one row per key."""
+    for part, (_, keys, sums) in PARTS.items():
+        rows = _parts_through(spark, store, part, batch_id)
+        folded = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+        write_batch(folded, f"{store}/{part}_snapshot", batch_id)
+
+
 def merge_customer_batch(spark: SparkSession, store: str, batch_id: int,
                          reviews: DataFrame | None = None, logs: DataFrame | None = None,
-                         purchases: DataFrame | None = None) -> None:
+                         purchases: DataFrame | None = None, compact_every: int = 16) -> None:
     """Apply one batch of raw review, log and purchase rows to the customer table in ``store``."""
     reviews = reviews if reviews is not None else _empty(spark, "movie_review")
     logs = logs if logs is not None else _empty(spark, "log_reviews")
@@ -74,10 +108,9 @@ def merge_customer_batch(spark: SparkSession, store: str, batch_id: int,
     write_batch(review_part, f"{store}/review_parts", batch_id)
     write_batch(log_part, f"{store}/log_parts", batch_id)
 
-    upto = batch_id + 1
-    spend_all = read_batches(spark, f"{store}/spend_parts", SPEND_PARTS, keep_batch=True, before=upto)
-    reviews_all = read_batches(spark, f"{store}/review_parts", REVIEW_PARTS, keep_batch=True, before=upto)
-    logs_all = read_batches(spark, f"{store}/log_parts", LOG_PARTS, keep_batch=True, before=upto)
+    spend_all = _parts_through(spark, store, "spend_parts", batch_id)
+    reviews_all = _parts_through(spark, store, "review_parts", batch_id)
+    logs_all = _parts_through(spark, store, "log_parts", batch_id)
     new_logs = logs_all.where(F.col(BATCH) == batch_id).select("log_id")
     affected = (spend_all.where(F.col(BATCH) == batch_id).select(F.col("customer_id").alias("k"))
                 .unionByName(reviews_all.where(F.col(BATCH) == batch_id).select(F.col("user_id").alias("k")))
@@ -99,6 +132,8 @@ def merge_customer_batch(spark: SparkSession, store: str, batch_id: int,
                        F.col("num_pos_reviews").cast("long").alias("num_pos_reviews"),
                        F.col("num_reviews").cast("long").alias("num_reviews")))
     write_batch(changes, f"{store}/customer_changes", batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        _snapshot(spark, store, batch_id)
 
 
 def current_customers(spark: SparkSession, store: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -25,19 +26,21 @@ def _slices(df, k=BATCHES):
             .drop("_pos", "_rank") for i in range(k)] if n else [df] * k
 
 
-def test_customer_merge_equals_summary_and_is_idempotent(spark, odd):
+@pytest.mark.parametrize("compact_every", [16, 2])
+def test_customer_merge_equals_summary_and_is_idempotent(spark, odd, compact_every):
     store = tempfile.mkdtemp(prefix="merge-test-")
     parts = {n: _slices(read_raw(spark, odd, n)) for n in ("movie_review", "log_reviews", "user_purchase")}
     # Purchases arrive one batch late, so customers first appear from the review side.
     for i in range(BATCHES):
         merge.merge_customer_batch(spark, store, i, parts["movie_review"][i], parts["log_reviews"][i],
-                                   parts["user_purchase"][i - 1] if i else None)
+                                   parts["user_purchase"][i - 1] if i else None, compact_every=compact_every)
         if i == 1:
             snapshot = Counter(rows_of_spark(merge.current_customers(spark, store)))
             merge.merge_customer_batch(spark, store, i, parts["movie_review"][i], parts["log_reviews"][i],
-                                       parts["user_purchase"][i - 1])
+                                       parts["user_purchase"][i - 1], compact_every=compact_every)
             assert Counter(rows_of_spark(merge.current_customers(spark, store))) == snapshot
-    merge.merge_customer_batch(spark, store, BATCHES, purchases=parts["user_purchase"][-1])
+    merge.merge_customer_batch(spark, store, BATCHES, purchases=parts["user_purchase"][-1],
+                               compact_every=compact_every)
     got = Counter(rows_of_spark(merge.current_customers(spark, store)))
     assert got == Counter(rows_of_spark(star.customer_summary(spark, odd)))
 
