@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from starling.plans import approximate, purchase_analytics, staging, star
+from tests.conftest import data_root
 
 
-def test_distinct_estimates_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_distinct_estimates_within_five_percent(spark, which):
+    sf001 = str(data_root() / which)
     reviews, logs = star.review_inputs(spark, sf001)
     exact = {r.location: r.n for r in star.fact_pairs(reviews, logs).groupBy("location")
              .agg(F.count_distinct("user_id").alias("n")).collect()}
