@@ -11,6 +11,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from starling import schemas
@@ -18,6 +19,7 @@ from starling.plans import staging, star
 from starling.functions.dates import read_iso_day
 from starling.sources.tables import read_raw
 from starling.streaming import staging_streams as ss
+from tests.conftest import data_root
 from tests.sqlcheck import rows_of_spark
 
 PIECES = 6
@@ -65,7 +67,9 @@ def _run_with_restarts(spark, start, root, name):
     return out
 
 
-def test_log_stream_equals_batch_after_restart(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_log_stream_equals_batch_after_restart(spark, which):
+    sf001 = str(data_root() / which)
     out = _run_with_restarts(spark, ss.start_log_staging, sf001, "log_reviews")
     got = Counter(rows_of_spark(ss.staged_output(spark, out, schemas.STAGED_LOGS)))
     want = Counter(rows_of_spark(staging.parse_logs(spark, sf001)))
@@ -80,7 +84,9 @@ def test_review_stream_equals_batch_after_restart(spark, sf001):
     assert got == Counter(rows_of_spark(staging.classify_reviews(spark, sf001)))
 
 
-def test_purchase_stream_equals_batch_after_restart(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_purchase_stream_equals_batch_after_restart(spark, which):
+    sf001 = str(data_root() / which)
     out = _run_with_restarts(spark, ss.start_purchase_loading, sf001, "user_purchase")
     got = Counter(rows_of_spark(ss.staged_output(spark, out, schemas.PURCHASE)))
     assert got == Counter(rows_of_spark(staging.load_purchase_table(spark, sf001)))
