@@ -17,7 +17,11 @@ from starling.streaming import staging_streams as ss
 
 
 def export_files(root: str, name: str) -> str:
-    """Pattern matching the files of export ``name`` under ``root`` (a file or a folder of files)."""
+    """Pattern matching the files of export ``name`` under ``root`` (a file or a folder of files).
+
+    A file stream source watches a folder or a pattern, not a single file, so
+    the export path is given as a one-match pattern.
+    """
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
