@@ -133,6 +133,24 @@ def customer_activity(spark: SparkSession, root: str) -> DataFrame:
          F.sum("spend").cast(MONEY).alias("spend")])
 
 
+def lapsed_customers(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Customers whose last purchase lies more than ``days`` days before the latest invoice date.
+
+    The latest invoice date is one value (a global maximum, merged from one
+    partial maximum per task); each customer's last purchase is a grouped
+    maximum, so no step holds more than one row per customer.
+    """
+    p = _loaded(spark, root).where(F.col("invoice_date").isNotNull())
+    latest = p.agg(F.max("invoice_date").alias("m")).first()["m"]
+    if latest is None:
+        return spark.createDataFrame([], "customer_id int, last_purchase timestamp_ntz, days_inactive int")
+    last = (p.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+            .agg(F.max("invoice_date").alias("last_purchase")))
+    inactive = F.datediff(F.lit(latest).cast("date"), F.col("last_purchase").cast("date"))
+    return (last.select("customer_id", "last_purchase", inactive.cast("int").alias("days_inactive"))
+            .where(F.col("days_inactive") > F.lit(days)))
+
+
 def hourly_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
     """Lines and invoices by hour of the day."""
     p = (_loaded(spark, root).where(F.col("invoice_date").isNotNull())
@@ -212,6 +230,14 @@ SELECT customer_id, min(invoice_date) AS first_purchase, max(invoice_date) AS la
        count(DISTINCT invoice_number) AS invoices, count(*) AS lines, {_S} AS spend
 FROM loaded_purchases WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 
+LAPSED_CUSTOMERS_SQL = f"""{_L}
+SELECT customer_id, last_purchase, days_inactive FROM (
+  SELECT customer_id, max(invoice_date) AS last_purchase,
+         date_diff('day', max(invoice_date)::DATE,
+                   (SELECT max(invoice_date) FROM loaded_purchases)::DATE)::INTEGER AS days_inactive
+  FROM loaded_purchases WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY customer_id)
+WHERE days_inactive > 90"""
+
 HOURLY_PURCHASE_PROFILE_SQL = f"""{_L}
 SELECT hour(invoice_date)::INTEGER AS hour, count(*) AS lines, count(DISTINCT invoice_number) AS invoices
 FROM loaded_purchases WHERE invoice_date IS NOT NULL GROUP BY 1"""

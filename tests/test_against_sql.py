@@ -50,6 +50,7 @@ CASES = [
     (pa.customer_activity, pa.CUSTOMER_ACTIVITY_SQL, False),
     (pa.invoice_size_profile, pa.INVOICE_SIZE_PROFILE_SQL, False),
     (pa.hourly_purchase_profile, pa.HOURLY_PURCHASE_PROFILE_SQL, False),
+    (pa.lapsed_customers, pa.LAPSED_CUSTOMERS_SQL, False),
     (pa.returns_by_product, pa.RETURNS_BY_PRODUCT_SQL, False),
     (pa.purchase_load_profile, pa.PURCHASE_LOAD_PROFILE_SQL, False),
 ]
