@@ -18,7 +18,7 @@ import numpy as np
 #: Most ids in a block.
 BLOCK = 1024
 #: log2 of the slots for contexts, of the range shares of the predictions, and of the frequencies' sum.
-CONTEXT_BITS, SHARE_BITS, COUNT_BITS = 10, 12, 18
+CONTEXT_BITS, SHARE_BITS, COUNT_BITS = 8, 12, 18
 #: Coding narrows a 64-bit range; once it is below this, 32 bits are settled and written.
 NARROW = np.uint64(1 << 32)
 #: What a share moves towards after a right prediction; the rest stays for unpredicted ids.
@@ -58,6 +58,7 @@ class _Mixer:
         self.shares = np.tile(np.array(first, np.int32), lanes)
         self.state_base = np.arange(lanes, dtype=np.int64) << 5
         self.contexts = np.zeros(2 * lanes, np.uint32)
+        self.steps = 0
 
     def predict(self) -> tuple[np.ndarray, ...]:
         """Predicted ids of order 2 and 1, and their shares of the range."""
@@ -73,18 +74,35 @@ class _Mixer:
         return two, one, self.share2, self.share1
 
     def learn(self, ids: np.ndarray, hit2: np.ndarray, hit1: np.ndarray) -> None:
-        share2 = self.share2 + ((hit2 * np.int32(SURE_SHARE) - self.share2) >> 5)
-        share1 = self.share1 + ((hit1 * np.int32(SURE_SHARE) - self.share1) >> 5)
-        self.shares[self.state] = (np.maximum(share2, LEAST_SHARE) << 16) + np.maximum(share1, LEAST_SHARE)
+        self.steps += 1
+        if self.steps % 2:  # every other id is enough for the shares to follow
+            share2 = self.share2 + ((hit2 * np.int32(SURE_SHARE) - self.share2) >> 4)
+            share1 = self.share1 + ((hit1 * np.int32(SURE_SHARE) - self.share1) >> 4)
+            self.shares[self.state] = (np.maximum(share2, LEAST_SHARE) << 16) + np.maximum(share1, LEAST_SHARE)
         both = np.concatenate([ids, ids])
         right = self.said == both
-        kept = self.seen + np.where(right, self.sure < 3, np.uint32(0xFFFFFFFF)).astype(np.uint32)
-        self.followers[self.at] = np.where((self.sure > 1) | (right & (self.sure > 0)), kept, (both << np.uint32(2)) + np.uint32(1))
+        # A right prediction gains confidence, a wrong one loses some, and an unsure one is replaced.
+        kept = self.seen + (right & (self.sure < 3)) - ~right
+        fresh = (both << np.uint32(2)) + np.uint32(1)
+        self.followers[self.at] = fresh + (kept - fresh) * ((self.sure > 1) | (right & (self.sure > 0)))
         n = self.lanes
         self.contexts[:n] = self.contexts[n:] * np.uint32(0x9E3779B1) + ids + np.uint32(1)
         self.contexts[n:] = ids
 
 
+def _spans(freq: np.ndarray) -> np.ndarray:
+    """Begin (high half) and width of each id's part of the order-0 range."""
+    return (((np.cumsum(freq) - freq) << 32) + freq).astype(_U)
+
+
+def _part(share2, share1, hit2, hit1, missed, rest, spans) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and width of each lane's id in the whole range: a prediction's share, or an order-0 part of the rest."""
+    begin = (share2 * ~hit2 + share1 * missed).astype(_U) << _COUNT
+    wide = (share2 * hit2 + share1 * hit1).astype(_U) << _COUNT
+    rest = (rest * missed).astype(_U)
+    return begin + rest * (spans >> _WORD), wide + rest * (spans & _U(0xFFFFFFFF))
+
+
 def _layout(n: int) -> tuple[int, int]:
     """Number of blocks, and ids in each but the last."""
     lanes = -(-n // BLOCK)
@@ -102,8 +120,7 @@ def encode(ids: np.ndarray) -> bytes:
     head = _HEAD.pack(len(ids), len(present), len(table)) + table
     if not lanes:
         return head
-    start = (np.cumsum(freq) - freq).astype(_U)
-    freq = freq.astype(_U)
+    spans = _spans(freq)
     padded = np.full(lanes * size, ids[-1], np.uint32)
     padded[: len(ids)] = ids
     steps = np.ascontiguousarray(padded.reshape(lanes, size).T)
@@ -118,13 +135,11 @@ def encode(ids: np.ndarray) -> bytes:
         hit2 = two == now
         hit1 = (one == now) & ~hit2
         both = share2 + share1
-        rest = ((1 << SHARE_BITS) - both).astype(_U)
         missed = ~(hit2 | hit1)
-        begin = np.where(hit2, 0, np.where(hit1, share2, both)).astype(_U) << _COUNT
-        wide = np.where(hit2, share2, share1).astype(_U) << _COUNT
+        begin, wide = _part(share2, share1, hit2, hit1, missed, ((1 << SHARE_BITS) - both), spans.take(now))
         r = span >> _U(SHARE_BITS + COUNT_BITS)
-        add = r * (begin + np.where(missed, rest * start.take(now), _U(0)))
-        span = r * np.where(missed, rest * freq.take(now), wide)
+        add = r * begin
+        span = r * wide
         low += add
         over = np.flatnonzero(low < add)
         if len(over):
@@ -159,8 +174,7 @@ def decode(data: bytes) -> np.ndarray:
         return np.zeros(0, np.uint32)
     present = np.cumsum(table[:kinds])
     by_slot = np.repeat(np.arange(kinds, dtype=np.uint32), table[kinds:])
-    freq = table[kinds:].astype(_U)
-    start = np.cumsum(freq, dtype=_U) - freq
+    spans = _spans(table[kinds:])
     names = present.astype(np.uint32)
     words = np.frombuffer(data, "<u4", lanes, at).astype(np.int64)
     sums = np.frombuffer(data, "<u4", lanes, at + 4 * lanes)
@@ -182,19 +196,17 @@ def decode(data: bytes) -> np.ndarray:
         hit2 = part < share2
         missed = part >= both
         hit1 = ~(hit2 | missed)
-        inside = np.where(missed, value - (both.astype(np.int64) << COUNT_BITS), 0)
+        inside = (value - (both.astype(np.int64) << COUNT_BITS)) * missed
         kind = by_slot.take((inside / rest).astype(np.int64))
-        rest = rest.astype(_U)
-        begin = np.where(hit2, 0, np.where(hit1, share2, both)).astype(_U) << _COUNT
-        wide = np.where(hit2, share2, share1).astype(_U) << _COUNT
-        code -= r * (begin + np.where(missed, rest * start.take(kind), _U(0)))
-        span = r * np.where(missed, rest * freq.take(kind), wide)
+        begin, wide = _part(share2, share1, hit2, hit1, missed, rest, spans.take(kind))
+        code -= r * begin
+        span = r * wide
         small = np.flatnonzero(span < NARROW)
         if len(small):
             code[small] = (code[small] << _WORD) | stream[at[small]]
             at[small] += 1
             span[small] <<= _WORD
-        now = np.where(hit2, two, np.where(hit1, one, names.take(kind)))
+        now = two * hit2 + one * hit1 + names.take(kind) * missed
         steps[t] = now
         mixer.learn(now, hit2, hit1)
     ids = np.ascontiguousarray(steps.T)

@@ -18,6 +18,7 @@ import regex
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from starling.llm.bpe import RunEncoder
+from starling.llm.words import run_hashes
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPACES = [9, 10, 11, 12, 13, 32, 0x85, 0xA0]
@@ -29,9 +30,6 @@ SLOTS = 1 << 21
 #: Characters handled at once.
 CHUNK_CHARS = 2_000_000
 
-_KEEP = np.array([0, 0xFFFF, 0xFFFFFFFF, 0xFFFFFFFFFFFF, 0xFFFFFFFFFFFFFFFF], np.uint64)
-_MIX, _SEED = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-
 
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """Class and lower-case form of each 16-bit unit; only Latin letters and common punctuation are classed."""
@@ -165,16 +163,9 @@ class TokenEncoder:
 
     def _entries(self, lower: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, dict[int, np.ndarray]]:
         """The table entry of each word; the ids of words too long for the table."""
-        four = np.ndarray(len(lower) - 3, np.uint64, lower.tobytes(), strides=(2,))
         long = np.flatnonzero(sizes > LONG_WORD)
         sized = np.where(sizes > LONG_WORD, 0, sizes) if len(long) else sizes
-        keys = (sized.astype(np.uint64) + np.uint64(1)) * _SEED
-        live = None
-        for k in range(0, int(sized.max(initial=0)), 4):
-            live = np.flatnonzero(sized > k) if k else slice(None)
-            h = (keys[live] ^ (four[begins[live] + k] & _KEEP[np.minimum(sized[live] - k, 4)])) * _MIX
-            keys[live] = h ^ (h >> np.uint64(29))
-        keys[keys == 0] = 1  # 0 marks a free slot
+        keys = run_hashes(lower, begins, sized)
         entries = self._find(keys)
         new = np.flatnonzero(entries < 0)
         if len(new):
