@@ -96,6 +96,7 @@ def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     basis = np.diag((room // sizes).astype(float))  # a column per pattern, a row per size in demand
     inverse = np.diag(1 / np.diag(basis))
     amount = inverse @ demand[used]
+    # einsum: matrices this small only lose time to a threaded matrix product.
     for step in range(1, 50 * len(used) + 1):
         worth = np.full(room, -1.0)
         worth[used] = inverse.sum(axis=0)
@@ -103,18 +104,18 @@ def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if value <= 1 + GAP:
             break
         column = pattern[used].astype(float)
-        move = inverse @ column
+        move = np.einsum("ij,j->i", inverse, column)
         limits = np.full(len(used), np.inf)
         np.divide(amount, move, out=limits, where=move > 1e-9)
         out = int(limits.argmin())
         basis[:, out] = column
-        if step % 64:
+        if step % 256:
             row = inverse[out] / move[out]
             inverse -= np.outer(move, row)
             inverse[out] = row
         else:
             inverse = np.linalg.inv(basis)
-        amount = np.maximum(inverse @ demand[used], 0)
+        amount = np.maximum(np.einsum("ij,j->i", inverse, demand[used]), 0)
     patterns = np.zeros((len(used), room), np.int64)
     patterns[:, used] = np.rint(basis.T)
     return patterns, amount

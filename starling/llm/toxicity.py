@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from starling.llm.store import documents
 from starling.sources.tables import read_parquet_table
@@ -181,8 +182,12 @@ def _stem(n: int):
     return lambda w: F.concat(F.left(w, F.lit(n)), F.lit("*"))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows with a column `score` from 0 to 1, higher where toxic is likelier; a null text counts as empty."""
+def score(docs: DataFrame, model: ToxicityModel, into: str = "score") -> DataFrame:
+    """The rows with a column from 0 to 1, higher where toxic is likelier; a null text counts as empty.
+
+    A column that already has the name `into` is replaced.
+    """
+    docs = docs.drop(into)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, w = _Scorer(model.entries), np.array(model.weights)
@@ -190,10 +195,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             found = np.array([own.evidence(t or "") for t in batch.column("text").to_pylist()]).reshape(-1, 2)
             logit = w[0] + np.log1p(found) @ w[1:]
             scores = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], [*batch.schema.names, into])
 
-    schema = ", ".join(f"`{c.replace('`', '``')}` {kind}" for c, kind in docs.dtypes)
-    return docs.mapInArrow(rate, f"{schema}, score double")
+    return docs.mapInArrow(rate, StructType([*docs.schema.fields, StructField(into, DoubleType())]))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
