@@ -203,7 +203,7 @@ def decode(data: bytes) -> np.ndarray:
         span = r * wide
         small = np.flatnonzero(span < NARROW)
         if len(small):
-            code[small] = (code[small] << _WORD) | stream[at[small]]
+            code[small] = (code[small] << _WORD) | stream.take(at[small], mode="clip")
             at[small] += 1
             span[small] <<= _WORD
         now = two * hit2 + one * hit1 + names.take(kind) * missed
