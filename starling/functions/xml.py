@@ -36,3 +36,27 @@ def parse_document(doc: Column, tags: list[str], record_tag: str = "log") -> Col
 def first_record(parsed: Column, record_tag: str = "log") -> Column:
     """The first record of a parsed document, NULL when it has none."""
     return F.get(parsed.getField(record_tag), 0)
+
+
+_SKIP = r"(?:\s|<\?(?:(?!\?>).)*+\?>|<!--(?:(?!-->).)*+-->|<!DOCTYPE[^>]*+>)*+"
+_FIRST_CHILD = rf"(?s)^{_SKIP}<[^\s/>]++[^>]*+>(?:[^<]|<\?(?:(?!\?>).)*+\?>|<!--(?:(?!-->).)*+-->)*+<([^\s/>!?]++)"
+
+
+def with_first_child_named(doc: Column, record_tag: str = "log") -> Column:
+    """The document with its root's first child renamed to ``record_tag``, whatever its name was."""
+    child = F.regexp_extract(doc, _FIRST_CHILD, 1)
+    name = F.concat(F.lit("<(/?)\\Q"), child, F.lit("\\E(?=[\\s/>])"))
+    return F.when((child == "") | (child == record_tag), doc).otherwise(
+        F.regexp_replace(doc, name, F.lit(f"<$1{record_tag}")))
+
+
+def ends_with_root(doc: Column) -> Column:
+    """True when nothing but white space, comments and instructions follows the root element."""
+    root = F.regexp_extract(doc, rf"(?s)^{_SKIP}<([^\s/>]++)", 1)
+    closing = F.call_function("substring_index", doc, F.concat(F.lit("</"), root), F.lit(-1))
+    return closing.rlike(rf"(?s)^\s*+>{_SKIP}\z")
+
+
+def has_tag(doc: Column, tag: str) -> Column:
+    """True when the document has the tag in exactly this letter case."""
+    return doc.contains(f"<{tag}>") | doc.rlike(rf"<{tag}[\s/]")

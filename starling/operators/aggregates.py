@@ -6,28 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-SALT_BUCKETS = 64
-
-
-def salt(c: Column, buckets: int = SALT_BUCKETS) -> Column:
-    """A bucket number in [0, buckets) derived from the value of ``c``."""
-    return F.pmod(F.xxhash64(c), F.lit(buckets))
-
-
-def salted_agg(df: DataFrame, keys: list, salt_by: Column, first: list[Column], second: list[Column],
-               buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Aggregate by ``keys`` plus a salt bucket of ``salt_by``, then by ``keys`` alone.
-
-    Used for distinct counts: each value of ``salt_by`` falls in exactly one
-    bucket, so summing per-bucket distinct counts gives the exact distinct
-    count, while a group holding a large share of all rows is spread over up
-    to ``buckets`` tasks instead of landing in one.  ``first`` are the
-    per-bucket aggregates, ``second`` combine them.
-    """
-    return (df.groupBy(*keys, salt(salt_by, buckets).alias("_salt")).agg(*first)
-            .groupBy(*keys).agg(*second))
-
-
 def top_k(df: DataFrame, order: list[Column], k: int | None) -> DataFrame:
     """The first ``k`` rows in ``order`` (all rows, ordered, when ``k`` is None).
 

@@ -3,9 +3,8 @@
 All of these are aggregations keyed by country, month, invoice, customer, hour
 or stock code.  Sums and counts combine map-side, so one wholesale customer or
 one country holding a large share of the lines does not concentrate the
-shuffle.  Distinct counts are first taken per salt bucket of the counted value
-(``salted_agg``) and then summed, so a hot group's distinct values are spread
-over many tasks; the result is exact.
+shuffle.  Distinct customers and invoices are counted by grouping by them first,
+so a hot group's rows spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling import schemas
-from starling.operators.aggregates import profile, ranked_top_k, salted_agg
+from starling.operators.aggregates import profile, ranked_top_k
 from starling.plans import staging
 
 MONEY = "decimal(38,3)"
@@ -29,34 +28,37 @@ def exact_sum():
     return F.sum(line_value()).cast(MONEY)
 
 
-def cancelled(invoice):
-    return F.when(invoice.startswith("C"), invoice)
-
-
 def _loaded(spark: SparkSession, root: str) -> DataFrame:
     return staging.load_purchase_table(spark, root)
 
 
+def _per_invoice(purchases: DataFrame, *keys: str) -> DataFrame:
+    """One row per key and invoice: lines, exact value, and whether the invoice cancels.
+
+    Counting these rows counts distinct invoices without expanding every line,
+    and a key with a large share of the lines is spread over its invoices.
+    """
+    return (purchases.groupBy(*keys, "invoice_number")
+            .agg(F.count(F.lit(1)).alias("lines"), exact_sum().alias("value"))
+            .withColumn("cancels", F.col("invoice_number").startswith("C")))
+
+
 def spend_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Lines, exact revenue and distinct customers per country as stored."""
-    return salted_agg(
-        _loaded(spark, root), ["country"], F.col("customer_id"),
-        [F.count(F.lit(1)).alias("lines"), exact_sum().alias("revenue"),
-         F.count_distinct("customer_id").alias("customers")],
-        [F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue"),
-         F.sum("customers").alias("customers")])
+    per_customer = (_loaded(spark, root).groupBy("country", "customer_id")
+                    .agg(F.count(F.lit(1)).alias("lines"), exact_sum().alias("revenue")))
+    return per_customer.groupBy("country").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue"),
+        F.count("customer_id").alias("customers"))
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Exact revenue, invoices and cancellation invoices per calendar month."""
     p = (_loaded(spark, root).where(F.col("invoice_date").isNotNull())
          .withColumn("month", F.date_format("invoice_date", "yyyy-MM")))
-    return salted_agg(
-        p, ["month"], F.col("invoice_number"),
-        [exact_sum().alias("revenue"), F.count_distinct("invoice_number").alias("invoices"),
-         F.count_distinct(cancelled(F.col("invoice_number"))).alias("cancelled_invoices")],
-        [F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("invoices").alias("invoices"),
-         F.sum("cancelled_invoices").alias("cancelled_invoices")])
+    return _per_invoice(p, "month").groupBy("month").agg(
+        F.sum("value").cast(MONEY).alias("revenue"), F.count("invoice_number").alias("invoices"),
+        F.count_if("cancels").alias("cancelled_invoices"))
 
 
 def customer_spend(purchases: DataFrame) -> DataFrame:
@@ -84,11 +86,8 @@ def top_products_by_revenue(spark: SparkSession, root: str, k: int = 20) -> Data
 
 def cancellation_rate_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Per country: invoices, cancellation invoices and their share."""
-    c = salted_agg(
-        _loaded(spark, root), ["country"], F.col("invoice_number"),
-        [F.count_distinct("invoice_number").alias("invoices"),
-         F.count_distinct(cancelled(F.col("invoice_number"))).alias("cancelled")],
-        [F.sum("invoices").alias("invoices"), F.sum("cancelled").alias("cancelled")])
+    c = _per_invoice(_loaded(spark, root), "country").groupBy("country").agg(
+        F.count("invoice_number").alias("invoices"), F.count_if("cancels").alias("cancelled"))
     rate = F.when(F.col("invoices") > 0, F.col("cancelled").cast("double") / F.col("invoices"))
     return c.select("country", "invoices", "cancelled", rate.alias("rate"))
 
@@ -123,31 +122,26 @@ def invoice_size_profile(spark: SparkSession, root: str) -> DataFrame:
 def customer_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: first and last purchase, invoices, lines and exact spend."""
     p = _loaded(spark, root).where(F.col("customer_id").isNotNull())
-    return salted_agg(
-        p, ["customer_id"], F.col("invoice_number"),
-        [F.min("invoice_date").alias("first_purchase"), F.max("invoice_date").alias("last_purchase"),
-         F.count_distinct("invoice_number").alias("invoices"), F.count(F.lit(1)).alias("lines"),
-         exact_sum().alias("spend")],
-        [F.min("first_purchase").alias("first_purchase"), F.max("last_purchase").alias("last_purchase"),
-         F.sum("invoices").alias("invoices"), F.sum("lines").alias("lines"),
-         F.sum("spend").cast(MONEY).alias("spend")])
+    per_invoice = p.groupBy("customer_id", "invoice_number").agg(
+        F.min("invoice_date").alias("first"), F.max("invoice_date").alias("last"),
+        F.count(F.lit(1)).alias("lines"), exact_sum().alias("value"))
+    return per_invoice.groupBy("customer_id").agg(
+        F.min("first").alias("first_purchase"), F.max("last").alias("last_purchase"),
+        F.count("invoice_number").alias("invoices"), F.sum("lines").alias("lines"), F.sum("value").cast(MONEY).alias("spend"))
 
 
 def lapsed_customers(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
     """Customers whose last purchase lies more than ``days`` days before the latest invoice date.
 
-    The latest invoice date is one value (a global maximum, merged from one
-    partial maximum per task); each customer's last purchase is a grouped
-    maximum, so no step holds more than one row per customer.
+    One aggregate per customer holds the last purchase; the latest invoice date
+    overall, anonymous sales included, is the maximum of the same aggregate.
     """
-    p = _loaded(spark, root).where(F.col("invoice_date").isNotNull())
-    latest = p.agg(F.max("invoice_date").alias("m")).first()["m"]
-    if latest is None:
-        return spark.createDataFrame([], "customer_id int, last_purchase timestamp_ntz, days_inactive int")
-    last = (p.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.max("invoice_date").alias("last_purchase")))
-    inactive = F.datediff(F.lit(latest).cast("date"), F.col("last_purchase").cast("date"))
-    return (last.select("customer_id", "last_purchase", inactive.cast("int").alias("days_inactive"))
+    last = (_loaded(spark, root).where(F.col("invoice_date").isNotNull())
+            .groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase")))
+    latest = last.agg(F.max("last_purchase").cast("date").alias("latest"))  # one row
+    inactive = F.datediff(F.col("latest"), F.col("last_purchase").cast("date"))
+    return (last.where(F.col("customer_id").isNotNull()).join(F.broadcast(latest))
+            .select("customer_id", "last_purchase", inactive.cast("int").alias("days_inactive"))
             .where(F.col("days_inactive") > F.lit(days)))
 
 
@@ -155,10 +149,7 @@ def hourly_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
     """Lines and invoices by hour of the day."""
     p = (_loaded(spark, root).where(F.col("invoice_date").isNotNull())
          .withColumn("hour", F.hour("invoice_date").cast("int")))
-    return salted_agg(
-        p, ["hour"], F.col("invoice_number"),
-        [F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_number").alias("invoices")],
-        [F.sum("lines").alias("lines"), F.sum("invoices").alias("invoices")])
+    return _per_invoice(p, "hour").groupBy("hour").agg(F.sum("lines").alias("lines"), F.count("invoice_number").alias("invoices"))
 
 
 def returns_by_product(spark: SparkSession, root: str) -> DataFrame:

@@ -40,7 +40,7 @@ REPORT_LIMIT = 1000
 
 
 def count_reviews(reviews: DataFrame, logs: DataFrame, by: str | None, where: dict | None = None,
-                  limit: int | None = REPORT_LIMIT, ranked: bool = True) -> DataFrame:
+                  limit: int | None = None, ranked: bool = True) -> DataFrame:
     """Fact rows per member of attribute ``by`` among rows whose attributes match ``where``.
 
     ``where`` maps an attribute to the allowed member names (exact match).  With
@@ -61,7 +61,7 @@ def count_reviews(reviews: DataFrame, logs: DataFrame, by: str | None, where: di
 
 
 def count_reviews_in_star(fact: DataFrame, dims: dict[str, DataFrame], by: str | None,
-                          where: dict | None = None, limit: int | None = REPORT_LIMIT,
+                          where: dict | None = None, limit: int | None = None,
                           ranked: bool = True, keys: str = "hash") -> DataFrame:
     """``count_reviews`` over a written star: ``fact`` and ``dims`` (attribute -> dimension).
 
@@ -103,7 +103,7 @@ def apple_reviews_by_os(spark: SparkSession, root: str) -> DataFrame:
 def chrome_reviews_by_state(spark: SparkSession, root: str) -> DataFrame:
     """States ranked by reviews made in Chrome (Windows and Android logs)."""
     reviews, logs = star.review_inputs(spark, root)
-    return count_reviews(reviews, logs, "location", {"browser": ["Chrome"]})
+    return count_reviews(reviews, logs, "location", {"browser": ["Chrome"]}, REPORT_LIMIT)
 
 
 def reviews_by_state_in_year(reviews: DataFrame, logs: DataFrame, year: int,
@@ -155,13 +155,13 @@ def reviews_by_state_2021(spark: SparkSession, root: str) -> DataFrame:
 def devices_east(spark: SparkSession, root: str) -> DataFrame:
     """Devices ranked by reviews from the fourteen eastern states."""
     reviews, logs = star.review_inputs(spark, root)
-    return count_reviews(reviews, logs, "device", {"location": EAST_STATES})
+    return count_reviews(reviews, logs, "device", {"location": EAST_STATES}, REPORT_LIMIT)
 
 
 def devices_west(spark: SparkSession, root: str) -> DataFrame:
     """Devices ranked by reviews from the thirteen western states."""
     reviews, logs = star.review_inputs(spark, root)
-    return count_reviews(reviews, logs, "device", {"location": WEST_STATES})
+    return count_reviews(reviews, logs, "device", {"location": WEST_STATES}, REPORT_LIMIT)
 
 
 # ---------------------------------------------------------------- SQL statements of the same results

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.dates import read_iso_day
-from starling.operators.aggregates import copies, salted_agg
+from starling.operators.aggregates import copies
 from starling.plans import staging, star
 from starling.sources.tables import read_raw
 
@@ -146,32 +146,29 @@ def reviewer_activity(spark: SparkSession, root: str) -> DataFrame:
 def customer_coverage(spark: SparkSession, root: str) -> DataFrame:
     """One row: distinct purchasers, distinct reviewers in the fact, and customers on both sides."""
     reviews, logs = star.review_inputs(spark, root)
-    purchases = staging.load_purchase_table(spark, root)
-    purchasers = salted_agg(
-        purchases, [], F.col("customer_id"),
-        [F.count_distinct("customer_id").alias("n")],
-        [F.coalesce(F.sum("n"), F.lit(0)).alias("v")]).withColumn("k", F.lit(0))
-    per_user = star.pair_counts(reviews, logs, review_by=["user_id"], positive=False).where(F.col("user_id").isNotNull())
-    reviewers = per_user.agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit(1))
-    both = star.summarise_customers(purchases, reviews, logs).agg(F.count(F.lit(1)).alias("v")).withColumn("k", F.lit(2))
-    stacked = purchasers.unionByName(reviewers).unionByName(both)
-    return stacked.agg(*[
-        F.sum(F.when(F.col("k") == i, F.col("v"))).cast("long").alias(name)
-        for i, name in enumerate(["purchasers", "reviewers", "both"])
-    ])
+    bought = (staging.load_purchase_table(spark, root).where(F.col("customer_id").isNotNull())
+              .select(F.col("customer_id").cast("string").alias("id")).distinct())
+    reviewed = (star.pair_counts(reviews, logs, review_by=["user_id"], positive=False)
+                .where(F.col("user_id").isNotNull()).select("user_id"))
+    people = bought.join(reviewed, bought["id"] == reviewed["user_id"], "full")
+    return people.agg(F.count("id").alias("purchasers"), F.count("user_id").alias("reviewers"),
+                      F.count_if(F.col("id").isNotNull() & F.col("user_id").isNotNull()).alias("both"))
 
 
 # ---------------------------------------------------------------- repeats in the raw exports
 
+def _digest(*columns: str):
+    """A SHA-256 of the columns' values that keeps NULL apart from empty text."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def repeated_review_ids(spark: SparkSession, root: str) -> DataFrame:
     """Review ids in more than one exported row, with the number of distinct versions."""
     raw = read_raw(spark, root, "movie_review").where(F.col("id_review").isNotNull())
-    version = F.struct("cid", "review_str")
-    counted = salted_agg(
-        raw, ["id_review"], version,
-        [F.count(F.lit(1)).alias("rows"), F.count_distinct(version).alias("versions")],
-        [F.sum("rows").alias("rows"), F.sum("versions").alias("versions")])
-    return counted.where(F.col("rows") > 1)
+    versions = (raw.groupBy("id_review", _digest("cid", "review_str").alias("version"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (versions.groupBy("id_review").agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("versions"))
+            .where(F.col("rows") > 1))
 
 
 def reviews_with_many_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -181,8 +178,14 @@ def reviews_with_many_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_log_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Raw log rows exported more than once, with the number of copies."""
-    return copies(read_raw(spark, root, "log_reviews"))
+    """Raw log rows exported more than once, with the number of copies.
+
+    Rows are counted by digest; only repeated ones carry their document through a shuffle.
+    """
+    raw = read_raw(spark, root, "log_reviews")
+    keyed = raw.withColumn("_digest", _digest(*raw.columns))
+    repeated = copies(keyed.select("_digest"))
+    return keyed.join(repeated, "_digest").dropDuplicates(["_digest"]).select(*raw.columns, "copies")
 
 
 def duplicate_purchase_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -53,8 +53,8 @@ def shred_logs(logs: DataFrame, record_tag: str = "log", browsers: dict | None =
 
     Output: ``id_review, log, reason`` plus the eight staged columns.  ``reason``
     is NULL for accepted rows, else the first failing check of: ``null_log``,
-    ``malformed`` (not well-formed, or no record under the root),
-    ``missing_tag`` (a tag absent from the first record), ``unknown_os``
+    ``malformed`` (not well-formed, or no element under the root),
+    ``missing_tag`` (a tag absent from the root's first child, letter case counts), ``unknown_os``
     (os empty or not a known name, exact case).  Within the first record the
     last repeated tag wins, extra tags are ignored, entities are decoded and
     text is kept exactly; an empty element becomes NULL.
@@ -65,17 +65,19 @@ def shred_logs(logs: DataFrame, record_tag: str = "log", browsers: dict | None =
     browsers = lookup.OS_TO_BROWSER if browsers is None else browsers
     parsed = logs.select(
         "id_review", "log",
-        F.explode(F.array(xml.parse_document(F.col("log"), LOG_TAGS, record_tag))).alias("doc"),
+        F.explode(F.array(xml.parse_document(
+            xml.with_first_child_named(F.col("log"), record_tag), LOG_TAGS, record_tag))).alias("doc"),
     )
     rec = xml.first_record(F.col("doc"), record_tag)
     field = {tag: rec.getField(tag) for tag in LOG_TAGS}
     missing = F.lit(False)
     for tag in LOG_TAGS:
-        missing = missing | field[tag].isNull()
+        missing = missing | field[tag].isNull() | ~xml.has_tag(F.col("log"), tag)
     known_os = field["os"].isin(list(browsers))
     reason = (
         F.when(F.col("log").isNull(), F.lit("null_log"))
-        .when(F.col("doc").getField(xml.CORRUPT).isNotNull() | rec.isNull(), F.lit("malformed"))
+        .when(F.col("doc").getField(xml.CORRUPT).isNotNull() | rec.isNull()
+              | ~xml.ends_with_root(F.col("log")), F.lit("malformed"))
         .when(missing, F.lit("missing_tag"))
         .when(~known_os, F.lit("unknown_os"))
     )
@@ -120,12 +122,12 @@ def rejected_logs(shredded: DataFrame) -> DataFrame:
 
 def parse_logs(spark: SparkSession, root: str) -> DataFrame:
     """Staged logs: accepted rows of the raw log export under ``root``."""
-    return accepted_logs(shred_logs(read_raw(spark, root, "log_reviews", spread_rows=True)))
+    return accepted_logs(shred_logs(read_raw(spark, root, "log_reviews")))
 
 
 def log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined logs of the raw log export under ``root``, with reasons."""
-    return rejected_logs(shred_logs(read_raw(spark, root, "log_reviews", spread_rows=True)))
+    return rejected_logs(shred_logs(read_raw(spark, root, "log_reviews")))
 
 
 # ---------------------------------------------------------------- purchases
@@ -199,12 +201,12 @@ def refused_purchases(conformed: DataFrame) -> DataFrame:
 
 def load_purchase_table(spark: SparkSession, root: str) -> DataFrame:
     """Typed purchase table rows conformed from the raw purchase export under ``root``."""
-    return loaded_purchases(conform_purchases(read_raw(spark, root, "user_purchase", spread_rows=True)))
+    return loaded_purchases(conform_purchases(read_raw(spark, root, "user_purchase")))
 
 
 def purchase_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Purchase export lines refused by the purchase table, with a failing column."""
-    return refused_purchases(conform_purchases(read_raw(spark, root, "user_purchase", spread_rows=True)))
+    return refused_purchases(conform_purchases(read_raw(spark, root, "user_purchase")))
 
 
 def clean(purchases: DataFrame, token: str = "&quote") -> DataFrame:

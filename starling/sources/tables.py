@@ -28,37 +28,22 @@ def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"table {name!r} not found under {root!r}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has cores.
-
-    A single large unsplittable file (one Parquet row group, a compressed CSV)
-    scans in one task, and every per-row parse after it would too.  When the
-    scan has fewer partitions than the default parallelism, the rows are dealt
-    out evenly first; a normal large input already has many splits and is left
-    as it is, so this never adds a shuffle at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # a session without RDD access (Spark Connect) keeps the scan as it is
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_raw(spark: SparkSession, root: str, name: str, spread_rows: bool = False) -> DataFrame:
+def read_raw(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
     """A raw export with all columns as text, selected by name in declared order.
 
-    ``spread_rows`` applies ``spread`` for jobs with an expensive per-row step.
+    The scan's splits are kept unless ``partitions`` asks for a number of them,
+    which shuffles the whole export: use it for an export that came as one
+    file that cannot be split.
     """
     schema = schemas.RAW_SCHEMAS[name]
     df = read_parquet_table(spark, root, name)
     df = df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
-    return spread(df) if spread_rows else df
+    return df.repartition(partitions) if partitions else df
 
 
-def read_inputs(spark: SparkSession, root: str, names, spread_rows: bool = False) -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
     """Every named raw export, resolved together so a missing one fails up front."""
-    return {n: read_raw(spark, root, n, spread_rows) for n in names}
+    return {n: read_raw(spark, root, n) for n in names}
 
 
 def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = False,

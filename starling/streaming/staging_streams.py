@@ -79,8 +79,7 @@ def start_purchase_loading(spark: SparkSession, source: str, out_dir: str, check
 
 
 def start_daily_state_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                             max_files_per_trigger: int | None = None, late_limit: str | None = None,
-                             **trigger) -> StreamingQuery:
+                             max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Running accepted-log counts per day and state, revised as late logs arrive.
 
     A streaming aggregation in update mode: each micro-batch emits the new
@@ -88,21 +87,13 @@ def start_daily_state_counts(spark: SparkSession, source: str, out_dir: str, che
     the checkpoint carries the counts across restarts.  There is no watermark,
     because late logs must count however late they are; the state holds one
     small row per day and state, so it stays bounded by the calendar, not by
-    the number of logs.  ``late_limit`` (for example ``"120 days"``) trades
-    that for bounded state: days older than the newest day minus the limit are
-    closed, their state is dropped, and logs for them no longer count.
+    the number of logs.
     """
     logs = star.log_side(staging.accepted_logs(
         staging.shred_logs(read_stream(spark, source, "log_reviews", max_files_per_trigger))))
     dated = (logs.select(read_iso_day(F.col("date")).alias("day"), "location")
              .where(F.col("day").isNotNull() & F.col("location").isNotNull()))
-    if late_limit:
-        dated = (dated.withColumn("day_start", F.col("day").cast("timestamp"))
-                 .withWatermark("day_start", late_limit))
-        daily = (dated.groupBy("day_start", "location").agg(F.count(F.lit(1)).alias("logs"))
-                 .select(F.to_date("day_start").alias("day"), "location", "logs"))
-    else:
-        daily = dated.groupBy("day", "location").agg(F.count(F.lit(1)).alias("logs"))
+    daily = dated.groupBy("day", "location").agg(F.count(F.lit(1)).alias("logs"))
     sink = _split_sink({f"{out_dir}/changes": lambda b: b})
     return _start(daily, sink, checkpoint, output_mode="update", **trigger)
 

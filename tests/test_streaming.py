@@ -102,19 +102,3 @@ def test_daily_counts_survive_restart(spark, sf001):
             .where(F.col("day").isNotNull() & F.col("location").isNotNull())
             .groupBy("day", "location").count())
     assert got == Counter(rows_of_spark(want))
-
-
-def test_daily_counts_with_a_wide_late_limit_match(spark, sf001):
-    work = tempfile.mkdtemp(prefix="stream-test-")
-    landing = f"{work}/landing"
-    os.makedirs(landing)
-    pieces = _write_pieces(spark, sf001, "log_reviews", f"{work}/pieces")
-    _arrive(pieces, landing, PIECES)
-    ss.start_daily_state_counts(spark, landing, f"{work}/out", f"{work}/ck", max_files_per_trigger=2,
-                                late_limit="36500 days").awaitTermination()
-    got = Counter(rows_of_spark(ss.current_daily_counts(spark, f"{work}/out")))
-    logs = star.log_side(staging.parse_logs(spark, sf001))
-    want = (logs.select(read_iso_day(F.col("date")).alias("day"), "location")
-            .where(F.col("day").isNotNull() & F.col("location").isNotNull())
-            .groupBy("day", "location").count())
-    assert got == Counter(rows_of_spark(want))
