@@ -25,19 +25,17 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling import schemas
 from starling.plans import staging, star
+from starling.plans.published import split_refused
 from starling.session import work_dir
 from starling.sources import files
 from starling.sources.tables import read_inputs
 
 GOLD_TABLES = ("devices", "os", "date", "location", "browser", "review", "customer")
-STAGED_TABLES = ("movie_review", "log_reviews", "log_rejects", "purchase_table",
-                 "purchase_rejects", "purchase_data")
 
 
 def _refresh_id() -> str:
@@ -45,9 +43,15 @@ def _refresh_id() -> str:
 
 
 def _write_all(tables: dict[str, DataFrame], base: str, workers: int) -> None:
-    """Write independent tables as concurrent Spark jobs (they share the cluster's slots)."""
+    """Write independent tables as concurrent Spark jobs (they share the cluster's slots).
+
+    Tables that hold refused rows beside accepted ones are partitioned by which they are.
+    """
+    def write(df: DataFrame, path: str) -> None:
+        (df.write.partitionBy("refused") if "refused" in df.columns else df.write).parquet(path)
+
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
-        futures = [pool.submit(files.write_table, df, f"{base}/{name}") for name, df in tables.items()]
+        futures = [pool.submit(write, df, f"{base}/{name}") for name, df in tables.items()]
         for f in futures:
             f.result()
 
@@ -58,22 +62,19 @@ def refresh(spark: SparkSession, root: str, warehouse: str, workers: int = 4) ->
     rid = _refresh_id()
     base = f"{warehouse.rstrip('/')}/refresh={rid}"
 
-    # Each raw row is parsed or converted once; accepted and refused rows are
-    # both written from that one pass.
-    shredded = staging.shred_logs(raw["log_reviews"]).persist(StorageLevel.MEMORY_AND_DISK)
-    conformed = staging.conform_purchases(raw["user_purchase"]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _write_all({
-            "movie_review": staging.classify(raw["movie_review"]),
-            "log_reviews": staging.accepted_logs(shredded),
-            "log_rejects": staging.rejected_logs(shredded),
-            "purchase_table": staging.loaded_purchases(conformed),
-            "purchase_rejects": staging.refused_purchases(conformed),
-        }, f"{base}/staging", workers)
-    finally:
-        shredded.unpersist()
-        conformed.unpersist()
-    stage = {n: spark.read.parquet(f"{base}/staging/{n}") for n in STAGED_TABLES if n != "purchase_data"}
+    # Each raw row is parsed or converted once: accepted and refused rows go to
+    # the same table in one pass, apart by partition.
+    checked = {
+        "log_reviews": (staging.shred_logs(raw["log_reviews"]), staging.STAGED_LOG_COLUMNS, ["id_review", "log"]),
+        "purchase_table": (staging.conform_purchases(raw["user_purchase"]), staging.PURCHASE_COLUMNS,
+                           [staging.RAW_PREFIX + c for c in schemas.PURCHASE_COLUMN_NAMES]),
+    }
+    split = {name: split_refused(*parts) for name, parts in checked.items()}
+    _write_all({"movie_review": staging.classify(raw["movie_review"]), **split}, f"{base}/staging", workers)
+    stage = {"movie_review": spark.read.parquet(f"{base}/staging/movie_review")}
+    for name, (_, accepted, _) in checked.items():
+        rows = spark.read.schema(split[name].schema).parquet(f"{base}/staging/{name}")
+        stage[name] = rows.where(~F.col("refused")).select(*accepted)
     files.write_table(staging.clean(stage["purchase_table"]), f"{base}/staging/purchase_data")
 
     reviews = star.review_side(stage["movie_review"])

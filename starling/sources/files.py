@@ -4,13 +4,15 @@ Spark's CSV defaults lose data on a round trip: empty text turns into NULL,
 surrounding spaces are trimmed on write, and a value with a line break splits
 into two rows on read.  ``LOSSLESS_CSV`` fixes all of these: NULL is written as
 the token ``\\N`` while empty text is written as ``""``, nothing is trimmed,
-quotes are doubled, and the reader accepts quoted line breaks.
+quotes are doubled, and the reader accepts quoted line breaks.  Text that begins
+with a backslash gets another one in front, so that no text reads as NULL.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Writer and reader options of a CSV layout that keeps every value.
 LOSSLESS_CSV = {
@@ -29,7 +31,10 @@ LOSSLESS_CSV_READ = {**LOSSLESS_CSV, "emptyValue": "", "multiLine": "true", "enf
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as CSV files with a header, keeping every value."""
-    df.write.mode(mode).options(**LOSSLESS_CSV_WRITE).csv(path)
+    marked = [F.when(F.col(f"`{f.name}`").startswith("\\"), F.concat(F.lit("\\"), f"`{f.name}`"))
+              .otherwise(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType)
+              else F.col(f"`{f.name}`") for f in df.schema.fields]
+    df.select(marked).write.mode(mode).options(**LOSSLESS_CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,7 +44,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     round trips and exports, not for large multi-line raw files.
     """
     df = spark.read.options(**LOSSLESS_CSV_READ).schema(schema).csv(path)
-    return df.select([f.name for f in schema.fields])
+    return df.select([F.regexp_replace(f"`{f.name}`", r"^\\", "").alias(f.name) if isinstance(f.dataType, StringType)
+                      else F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:

@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from starling import schemas
 
 
-def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Table ``name`` under ``root`` as stored; FileNotFoundError when it is absent."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where table ``name`` lies under ``root``; FileNotFoundError when it is absent."""
     base = root.rstrip("/")
     for candidate in (f"{base}/{name}.parquet", f"{base}/{name}"):
         try:
-            return spark.read.parquet(candidate)
+            spark.read.parquet(candidate)
+            return candidate
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" not in str(exc):
                 raise
     raise FileNotFoundError(f"table {name!r} not found under {root!r}")
 
 
+def read_parquet_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` under ``root`` as stored; FileNotFoundError when it is absent."""
+    return spark.read.parquet(table_path(spark, root, name))
+
+
 def read_raw(spark: SparkSession, root: str, name: str, partitions: int | None = None) -> DataFrame:
     """A raw export with all columns as text, selected by name in declared order.
 

@@ -13,46 +13,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starling import schemas
 from starling.plans.exports import fresh_folder
+from starling.sources.tables import table_path
 from starling.streaming import staging_streams as ss
 
 
-def export_files(root: str, name: str) -> str:
+def export_files(spark: SparkSession, root: str, name: str) -> str:
     """Pattern matching the files of export ``name`` under ``root`` (a file or a folder of files).
 
     A file stream source watches a folder or a pattern, not a single file, so
-    the export path is given as a one-match pattern.
+    the export path is given as a one-match pattern.  A missing export raises
+    FileNotFoundError before any stream starts.
     """
-    return f"{root.rstrip('/')}/{name}.parque[t]"
+    path = table_path(spark, root, name)
+    return f"{path[:-1]}[{path[-1]}]"
 
 
-def _run(start, spark: SparkSession, root: str, name: str, label: str) -> str:
-    out = fresh_folder(spark, label)
-    query = start(spark, export_files(root, name), out, f"{out}/_checkpoint")
-    query.awaitTermination()
+def _run(start, spark: SparkSession, root: str, name: str, out: str | None) -> str:
+    source = export_files(spark, root, name)
+    out = out or fresh_folder(spark, f"{name}-stream")
+    start(spark, source, out, f"{out}/_checkpoint").awaitTermination()
     return out
 
 
-def stream_parse_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Stage the log export as a stream; the staged rows written."""
-    out = _run(ss.start_log_staging, spark, root, "log_reviews", "log-stream")
+def stream_parse_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage the log export as a stream into ``out``; the staged rows written so far.
+
+    As in all jobs here, ``out`` also keeps the progress: another run with the
+    same folder takes up only what has arrived since.  Without it a new folder
+    is used.
+    """
+    out = _run(ss.start_log_staging, spark, root, "log_reviews", out)
     return ss.staged_output(spark, out, schemas.STAGED_LOGS)
 
 
-def stream_classify_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Flag the review export as a stream; the staged rows written."""
-    out = _run(ss.start_review_staging, spark, root, "movie_review", "review-stream")
+def stream_classify_reviews(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Flag the review export as a stream into ``out``; the staged rows written so far."""
+    out = _run(ss.start_review_staging, spark, root, "movie_review", out)
     return ss.staged_output(spark, out, schemas.STAGED_REVIEWS)
 
 
-def stream_load_purchases(spark: SparkSession, root: str) -> DataFrame:
-    """Load the purchase export as a stream; the typed purchase rows written."""
-    out = _run(ss.start_purchase_loading, spark, root, "user_purchase", "purchase-stream")
+def stream_load_purchases(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the purchase export as a stream into ``out``; the typed purchase rows written so far."""
+    out = _run(ss.start_purchase_loading, spark, root, "user_purchase", out)
     return ss.staged_output(spark, out, schemas.PURCHASE)
 
 
-def stream_daily_state_logs(spark: SparkSession, root: str) -> DataFrame:
-    """Running log counts per day and state over the log export as a stream."""
-    out = _run(ss.start_daily_state_counts, spark, root, "log_reviews", "daily-state-stream")
+def stream_daily_state_logs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Running log counts per day and state over the log export as a stream into ``out``."""
+    out = _run(ss.start_daily_state_counts, spark, root, "log_reviews", out)
     return ss.current_daily_counts(spark, out)
 
 
