@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_iso_day(text: Column) -> Column:
