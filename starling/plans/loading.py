@@ -3,7 +3,7 @@
 The source is resolved before the table is touched, rows are conformed to the
 declared types in one pass, refused rows are written to a quarantine folder
 with their reason, accepted rows replace the table (recreated with the declared
-column types, appended in batches committed every ``batch_size`` rows per task),
+column types, sent ``batch_size`` rows at a time and committed once per task),
 and a per-column load profile is logged and returned.
 """
 
