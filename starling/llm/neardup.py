@@ -7,8 +7,8 @@ weighted Jaccard similarity. Long documents need only their earliest darts, so a
 more than reading the text.
 
 Documents that agree on a band of coordinates meet in a bucket. They are compared with the bucket's
-leader, not with each other, so that large groups of copies give no more rows than they have members.
-Every band picks its leaders anew.
+leader, not with each other, so that large groups of copies give rows in proportion to their members.
+Texts that are not like their leader meet others.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ RUN, SIMILAR = 5, 0.8
 #: Bands of a signature and coordinates in each.
 BANDS, ROWS = 32, 6
 SIZE = BANDS * ROWS
+#: Bands that share a bucket in the second search lie this far apart.
+STEPS = (1, 5, 11)
+#: Leaders of a bucket in each round of the second search.
+DRAWS = 8
 #: Characters whose texts are signed at once.
 CHUNK_CHARS = 1_000_000
 
@@ -128,22 +132,43 @@ def _similar(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _shared(keyed: DataFrame) -> DataFrame:
+    """The rows (id, bucket) whose bucket holds more than one text, with its size n."""
+    sizes = keyed.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
+    return written(keyed.join(sizes, "bucket"), "buckets")
+
+
+def _meet(members: DataFrame, leaders: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links between members and the leader of each bucket they are in."""
+    pairs = members.join(leaders, "bucket").select(F.col("id").alias("a"), "b").filter("a != b").distinct()
+    return written(_similar(pairs, signed), "links")
+
+
 def links(signed: DataFrame) -> DataFrame:
     """Links (a, b) between near duplicates among texts with id, signature and bands; ids are unique.
 
-    Members of a bucket that are not like its leader meet again under a new leader, until a round finds
-    no further link.
+    First, every member of a band's bucket is compared with the member that has the most company in all its
+    buckets: in a group of edited copies, that is the text closest to all others. Texts still without a
+    link mostly share a passage with many others. They meet again in buckets of two bands each,
+    which keep such chance company apart, under several leaders each, drawn anew until a round finds no
+    further link.
     """
-    buckets = signed.select("id", F.explode("bands").alias("bucket"))
-    found = None
+    wide = _shared(signed.select("id", F.explode("bands").alias("bucket")))
+    compared = written(signed.join(wide.select("id").distinct(), "id", "left_semi"), "compared")
+    company = wide.groupBy("id").agg(F.sum("n").alias("company"))
+    found = _meet(wide, wide.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("b")), compared)
+    ends = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
+    both = [F.transform("bands", lambda x, i: F.xxhash64(x, F.get("bands", (i + step) % BANDS))) for step in STEPS]
+    narrow = _shared(compared.select("id", F.explode(F.concat(*both)).alias("bucket")))
+    left, seed = narrow.join(ends, "id", "left_anti"), 0
     while True:
-        leaders = buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"].alias("leader"), F.count("*").alias("n"))
-        met = written(buckets.join(leaders.filter(F.col("n") > 1), "bucket").filter(F.col("id") != F.col("leader")).select("id", "bucket", "leader"), "met")
-        new = written(_similar(met.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct(), signed), "links")
-        found = new if found is None else found.union(new)
+        draws = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(seed + k)), "id"))["id"] for k in range(DRAWS)]
+        leaders = narrow.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("b"))
+        new = _meet(left, leaders.select("bucket", F.explode("b").alias("b")), compared)
         if new.isEmpty():
             return found
-        buckets = met.join(new, (F.col("id") == F.col("a")) & (F.col("leader") == F.col("b")), "left_anti").select("id", "bucket")
+        found, seed = found.union(new), seed + DRAWS
+        left = written(left.join(new.select(F.col("a").alias("id")).union(new.select("b")).distinct(), "id", "left_anti"), "unlinked")
 
 
 def components(edges: DataFrame) -> DataFrame:
