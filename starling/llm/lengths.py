@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.store import documents
+from starling.llm.store import documents, written
 from starling.llm.tokens import encoder, tokenizer_file
 
 #: Lengths are summed in ranges this wide first, so that no task sees them all.
@@ -38,7 +38,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     lengths, take the next shorter row and add documents_longer for each token above it.
     An empty input gives no rows.
     """
-    counts = lengths.groupBy("length").agg(F.count("*").alias("documents")).withColumn("range", F.floor(F.col("length") / RANGE))
+    counts = written(lengths.groupBy("length").agg(F.count("*").alias("documents")), "lengths")  # texts are encoded once
+    counts = counts.withColumn("range", F.floor(F.col("length") / RANGE))
     ranges = counts.groupBy("range").agg(F.sum("documents").alias("d"), F.sum(F.col("documents") * F.col("length")).alias("t"))
     above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
@@ -69,5 +70,5 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
 
 def document_length_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """`length_histogram` of the whole documents table; the lengths are counted before they are summed."""
+    """`length_histogram` of the whole documents table."""
     return length_histogram(encoded_lengths(documents(spark, root)))
