@@ -21,7 +21,7 @@ from starling.llm.store import documents, new_folder
 from starling.llm.tokens import encoder, tokenizer_file
 
 #: Ids in a frame, unless a single document has more.
-FRAME = 4 << 20
+FRAME = 8 << 20
 #: Id that ends each document.
 END_ID = 2
 

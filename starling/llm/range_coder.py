@@ -18,7 +18,7 @@ import numpy as np
 #: Most ids in a block.
 BLOCK = 1024
 #: log2 of the slots for contexts, of the range shares of the predictions, and of the frequencies' sum.
-CONTEXT_BITS, SHARE_BITS, COUNT_BITS = 8, 12, 18
+CONTEXT_BITS, SHARE_BITS, COUNT_BITS = 7, 12, 18
 #: Coding narrows a 64-bit range; once it is below this, 32 bits are settled and written.
 NARROW = np.uint64(1 << 32)
 #: What a share moves towards after a right prediction; the rest stays for unpredicted ids.
@@ -123,7 +123,9 @@ def encode(ids: np.ndarray) -> bytes:
     spans = _spans(freq)
     padded = np.full(lanes * size, ids[-1], np.uint32)
     padded[: len(ids)] = ids
+    sums = np.array([zlib.crc32(padded[i * size : (i + 1) * size].astype("<u4")) for i in range(lanes)], "<u4")
     steps = np.ascontiguousarray(padded.reshape(lanes, size).T)
+    del padded
     mixer = _Mixer(lanes)
     width = size + 8
     out = np.zeros(lanes * width, np.uint32)
@@ -160,7 +162,6 @@ def encode(ids: np.ndarray) -> bytes:
         at += 1
     words = at - row
     kept = out.reshape(lanes, width)[np.arange(width) < words[:, None]].astype("<u4").tobytes()
-    sums = np.array([zlib.crc32(padded[i * size : (i + 1) * size].astype("<u4")) for i in range(lanes)], "<u4")
     return head + words.astype("<u4").tobytes() + sums.tobytes() + kept
 
 
