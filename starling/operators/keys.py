@@ -29,19 +29,20 @@ def hash_key(name: Column) -> Column:
 
 
 def with_keys(members: DataFrame, key: str, mode: str = "hash", name: str = "name") -> DataFrame:
-    """``(key, name)`` for distinct ``members``; see the module notes on ``mode``."""
+    """``(key, name)`` for each distinct name in ``members``; see the module notes on ``mode``.
+
+    Hash keys take one shuffle: rows are grouped by key, and a key whose lowest
+    and highest names differ, or that NULL shares with a name, raises.
+    """
     if mode == "hash":
-        keyed = members.select(
-            hash_key(F.col(name)).alias(key), F.col(name),
-            F.count(F.lit(1)).over(Window.partitionBy(hash_key(F.col(name)))).alias("_clashes"),
-        )
-        guard = F.when(
-            F.col("_clashes") > 1,
-            F.raise_error(F.concat(F.lit(f"hash key collision in {key}: "), F.coalesce(F.col(name), F.lit("NULL")))),
-        ).otherwise(F.lit(True))
-        return keyed.where(guard).drop("_clashes")
+        found = members.groupBy(hash_key(F.col(name)).alias(key)).agg(
+            F.min(name).alias(name), F.max(name).alias("_highest"),
+            F.count(name).alias("_named"), F.count(F.lit(1)).alias("_rows"))
+        clash = (F.col(name) != F.col("_highest")) | F.col("_named").between(1, F.col("_rows") - 1)
+        guard = F.when(clash, F.raise_error(F.concat(F.lit(f"hash key collision in {key}: "), F.col(name)))).otherwise(F.lit(True))
+        return found.where(guard).select(key, name)
     if mode == "dense":
-        return _dense_keys(members, key, name)
+        return _dense_keys(members.select(name).distinct(), key, name)
     raise ValueError(f"keys must be one of {KEY_MODES}, got {mode!r}")
 
 

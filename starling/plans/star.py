@@ -65,8 +65,7 @@ def dimension(logs: DataFrame, attribute: str, keys: str = "hash") -> DataFrame:
     NULL is a member when any accepted log has it; members that no review uses
     are kept.  ``logs`` is the output of ``log_side``.
     """
-    members = logs.select(F.col(attribute).alias("name")).distinct()
-    return keyops.with_keys(members, key_column(attribute), keys)
+    return keyops.with_keys(logs.select(F.col(attribute).alias("name")), key_column(attribute), keys)
 
 
 def dimension_from_exports(spark: SparkSession, root: str, attribute: str, keys: str = "hash") -> DataFrame:

@@ -14,18 +14,19 @@ Customer table
     ever written.
 
 Location dimension
-    New members of a batch (names not seen in earlier batches) get keys after
-    the largest key handed out so far, in name order; existing members are
-    never rewritten, so their keys never change.
+    New members of a batch (names not seen in earlier batches) are added under
+    the hash key of their name.  No numbering is needed, and existing members
+    are never rewritten, so their keys never change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starling import schemas
+from starling.operators import keys as keyops
 from starling.plans import staging, star
 from starling.streaming.batches import BATCH, read_batches, write_batch
 
@@ -145,15 +146,12 @@ def current_customers(spark: SparkSession, store: str) -> DataFrame:
 
 
 def merge_location_batch(spark: SparkSession, dim_dir: str, batch_id: int, logs: DataFrame) -> None:
-    """Add the new location members of one batch of raw logs, keyed after all existing keys."""
+    """Add the new location members of one batch of raw logs, each under the hash key of its name, which never changes."""
     members = star.log_side(staging.accepted_logs(staging.shred_logs(logs))).select(
         F.col("location").alias("name")).distinct()
     existing = read_batches(spark, dim_dir, LOCATION_DIM, before=batch_id)
     fresh = members.join(existing, members["name"].eqNullSafe(existing["name"]), "left_anti")
-    top = existing.agg(F.max("location_id").alias("m")).first()["m"]
-    start = -1 if top is None else int(top)
-    order = F.row_number().over(Window.orderBy(F.col("name").asc_nulls_first()))
-    keyed = fresh.select((F.lit(start) + order).cast("long").alias("location_id"), "name")
+    keyed = keyops.with_keys(fresh, "location_id")
     write_batch(keyed, dim_dir, batch_id)
 
 
