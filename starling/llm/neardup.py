@@ -6,9 +6,9 @@ coordinate makes the signature. Two documents share a coordinate with a probabil
 weighted Jaccard similarity. Long documents need only their earliest darts, so a signature costs little
 more than reading the text.
 
-Documents that agree on a band of coordinates meet in a bucket. They are compared with the bucket's
-leader, not with each other, so that large groups of copies give rows in proportion to their members.
-Texts that are not like their leader meet others.
+Documents that agree on a band of coordinates meet in a bucket. They are first compared with the bucket's
+leader, so that large groups of copies give rows in proportion to their members. Where a bucket still
+holds more than one class, all its pairs from different classes are compared.
 """
 
 from __future__ import annotations
@@ -28,14 +28,13 @@ RUN, SIMILAR = 5, 0.8
 #: Bands of a signature and coordinates in each.
 BANDS, ROWS = 32, 6
 SIZE = BANDS * ROWS
-#: Bands that share a bucket in the second search lie this far apart.
-STEPS = (1, 5, 11)
-#: Leaders of a bucket in each round of the second search.
-DRAWS = 8
+#: A bucket of n texts is cut into sqrt(n) / CUT parts, and each two parts are compared in one place.
+CUT = 8
 #: Characters whose texts are signed at once.
 CHUNK_CHARS = 1_000_000
 
 _STEP = np.uint64(0xA0761D6478BD642F)
+_BYTES, _TOP = np.uint64(0x0101010101010101), np.uint64(56)
 
 
 def elements(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -144,31 +143,51 @@ def _meet(members: DataFrame, leaders: DataFrame, signed: DataFrame) -> DataFram
     return written(_similar(pairs, signed), "links")
 
 
+def _joining(cell: pa.Table) -> pa.Table:
+    """Links that join the classes of a cell's texts, at most one less than it has texts.
+
+    Texts of different parts are compared, or all texts if there is only one part. Pairs that are in one
+    class by then are left out.
+    """
+    signed = np.frombuffer(b"".join(cell.column("signature").to_pylist()), np.uint16).reshape(-1, SIZE)
+    ids, part, label = (cell.column(c).to_numpy().copy() for c in ("id", "part", "label"))
+    if (part == part[0]).all():
+        part = np.arange(len(part))
+    a, b = [], []
+    for i in range(len(ids)):
+        others = np.flatnonzero((part > part[i]) & (label != label[i]))
+        # Eight byte-wise counts in one number; the product's top byte is their sum, at most SIZE.
+        agreed = ((signed[others] == signed[i]).view(np.uint64).sum(axis=1, dtype=np.uint64) * _BYTES) >> _TOP
+        alike = others[agreed >= SIMILAR * SIZE]
+        if len(alike):
+            classes, first = np.unique(label[alike], return_index=True)
+            a += [ids[i]] * len(first)
+            b += ids[alike[first]].tolist()
+            label[np.isin(label, classes)] = label[i]
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def links(signed: DataFrame) -> DataFrame:
     """Links (a, b) between near duplicates among texts with id, signature and bands; ids are unique.
 
     First, every member of a band's bucket is compared with the member that has the most company in all its
-    buckets: in a group of edited copies, that is the text closest to all others. Texts still without a
-    link mostly share a passage with many others. They meet again in buckets of two bands each,
-    which keep such chance company apart, under several leaders each, drawn anew until a round finds no
-    further link.
+    buckets: in a group of edited copies, that is the text closest to all others. Buckets whose members are
+    then in different classes are searched in full, so each two texts that share a bucket are either
+    compared or in one class. Large buckets are cut into parts, and each pair of parts is a task of its own.
     """
-    wide = _shared(signed.select("id", F.explode("bands").alias("bucket")))
-    compared = written(signed.join(wide.select("id").distinct(), "id", "left_semi"), "compared")
-    company = wide.groupBy("id").agg(F.sum("n").alias("company"))
-    found = _meet(wide, wide.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("b")), compared)
-    ends = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
-    both = [F.transform("bands", lambda x, i: F.xxhash64(x, F.get("bands", (i + step) % BANDS))) for step in STEPS]
-    narrow = _shared(compared.select("id", F.explode(F.concat(*both)).alias("bucket")))
-    left, seed = narrow.join(ends, "id", "left_anti"), 0
-    while True:
-        draws = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(seed + k)), "id"))["id"] for k in range(DRAWS)]
-        leaders = narrow.groupBy("bucket").agg(F.array_distinct(F.array(*draws)).alias("b"))
-        new = _meet(left, leaders.select("bucket", F.explode("b").alias("b")), compared)
-        if new.isEmpty():
-            return found
-        found, seed = found.union(new), seed + DRAWS
-        left = written(left.join(new.select(F.col("a").alias("id")).union(new.select("b")).distinct(), "id", "left_anti"), "unlinked")
+    shared = _shared(signed.select("id", F.explode("bands").alias("bucket")))
+    compared = written(signed.join(shared.select("id").distinct(), "id", "left_semi").select("id", "signature"), "compared")
+    company = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    found = _meet(shared, shared.join(company, "id").groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("b")), compared)
+    larger = shared.filter("n > 2")  # two texts have been compared
+    members = larger.join(components(found), "id", "left").select("id", "bucket", "n", F.coalesce("component", "id").alias("label"))
+    mixed_buckets = members.groupBy("bucket").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least < most")
+    parts = F.ceil(F.sqrt("n") / CUT)
+    cut = members.join(mixed_buckets, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    cells = cut.select("id", "label", "part", "bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("other"))
+    cells = cells.select("id", "label", "part", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
+    rest = cells.join(compared, "id").groupBy("cell").applyInArrow(_joining, "a long, b long")
+    return found.union(written(rest, "links"))
 
 
 def components(edges: DataFrame) -> DataFrame:

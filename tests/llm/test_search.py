@@ -86,6 +86,23 @@ def test_near_duplicate_classes(spark):
     assert neardup.near_duplicate_classes(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_links_join_all_similar_texts_that_share_a_bucket(spark):
+    # Made-up signatures: edits of one text, so that most pairs share buckets and few are similar.
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 16, neardup.SIZE)
+    signed = np.where(rng.random((900, neardup.SIZE)) < rng.uniform(0.1, 0.25, (900, 1)), rng.integers(0, 1 << 16, (900, neardup.SIZE)), base).astype(np.uint16)
+    bands = [[hash((k, *row[k * neardup.ROWS : (k + 1) * neardup.ROWS].tolist())) for k in range(neardup.BANDS)] for row in signed]
+    rows = [(i, bytearray(row.tobytes()), bands[i]) for i, row in enumerate(signed)]
+    found = neardup.components(neardup.links(spark.createDataFrame(rows, "id long, signature binary, bands array<long>")))
+    got = {i: i for i in range(900)} | {r.id: r.component for r in found.collect()}
+    want, keys = list(range(900)), np.array(bands)
+    for i in range(900):
+        for j in np.flatnonzero(((signed == signed[i]).mean(axis=1) >= neardup.SIMILAR) & (keys == keys[i]).any(axis=1)):
+            low, high = sorted((want[i], want[j]))
+            want = [low if w == high else w for w in want] if low < high else want
+    assert 50 < len(set(want)) < 850 and got == dict(enumerate(want))
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in neardup.components(edges).collect()}
