@@ -1,10 +1,12 @@
 """Finding and masking personal data, with what the surrounding words give away about it.
 
 Addresses, card numbers and phone numbers are found by pattern in every text. Masking them is not enough
-where a word nearby is hardly ever used without the same address or number: to a reader who knows the
-corpus, that word still names it. So the corpus is asked how much of the information about each such
-entity its neighbouring words carry (pointwise mutual information over the entity's own
-information). Words that carry nearly all of it are removed, those that carry much are generalised.
+where a word is hardly ever used without the same address or number: to a reader who knows the corpus, that
+word still names it. So the corpus is asked how much of the information about each such entity the words of
+its documents carry (pointwise mutual information over the entity's own information). Words that carry
+nearly all of it are removed wherever they stand, those that carry much are generalised. Addresses of one
+mail domain also count together, so that an address used once can be given away by what the domain's
+other documents say.
 """
 
 from __future__ import annotations
@@ -22,12 +24,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
-#: A word next to an entity: three letters or more, whole within the characters looked at.
-WORD_BEFORE, WORD_AFTER = r"(?<=[^\p{L}])\p{L}{3,}+", r"(?<!\p{L})\p{L}{3,}+(?=.)"
-#: Characters looked at on each side of an entity.
-CONTEXT = 64
-#: Different contexts in which a word must stand next to an entity before it counts as telling.
-LEAST_CONTEXTS = 3
+#: A word that can give an entity away: three letters or more.
+WORD = r"\p{L}{3,}+"
 #: Share of the information about an entity from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -39,14 +37,12 @@ def _running_total(numbers: Column) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """All leftmost matches with begin and end in code points, and the text around them up to the next match."""
+    """All leftmost matches with begin and end in code points."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    both = F.zip_with(found, F.slice(between, 2, F.greatest(F.size(found), F.lit(1))), lambda m, right: F.struct(m.alias("match"), right.alias("right")))
-    both = F.zip_with(both, F.slice(between, 1, F.greatest(F.size(found), F.lit(1))), lambda b, left: F.struct(b["match"].alias("match"), b["right"].alias("right"), left.alias("left")))
+    both = F.zip_with(found, F.slice(between, 1, F.greatest(F.size(found), F.lit(1))), lambda m, left: F.struct(m.alias("match"), left.alias("left")))
     ends = _running_total(F.transform(both, lambda b: F.length(b["left"]) + F.length(b["match"])))
     return F.when(F.size(found) > 0, F.zip_with(both, ends, lambda b, end: F.struct(
         (end - F.length(b["match"])).alias("start"), end.alias("end"), b["match"].alias("match"),
-        F.right(b["left"], F.lit(CONTEXT)).alias("before"), F.left(b["right"], F.lit(CONTEXT)).alias("after"),
     )))
 
 
@@ -64,65 +60,76 @@ def _is_valid(kind: str, match: Column) -> Column:
 def find_entities(docs: DataFrame) -> DataFrame:
     """Adds `entities`: all personal data found by pattern, in order of start, then kind.
 
-    Each has start, kind (a number into KINDS), end, match, and the characters before and after.
+    Each has start, kind (a number into KINDS), end and match.
     """
     for kind in KINDS:
         docs = docs.withColumn(f"_{kind}", matches(F.col("text"), PATTERNS[kind]))
     each = [
         F.transform(
-            F.filter(F.coalesce(F.col(f"_{kind}"), F.array().cast("array<struct<start:int,end:int,match:string,before:string,after:string>>")), lambda m: _is_valid(kind, m["match"])),
-            lambda m: F.struct(m["start"].alias("start"), F.lit(n).alias("kind"), m["end"].alias("end"), m["match"].alias("match"), m["before"].alias("before"), m["after"].alias("after")),
+            F.filter(F.coalesce(F.col(f"_{kind}"), F.array().cast("array<struct<start:int,end:int,match:string>>")), lambda m: _is_valid(kind, m["match"])),
+            lambda m: F.struct(m["start"].alias("start"), F.lit(n).alias("kind"), m["end"].alias("end"), m["match"].alias("match")),
         )
         for n, kind in enumerate(KINDS)
     ]
     return docs.withColumn("entities", F.sort_array(F.concat(*each))).drop(*(f"_{kind}" for kind in KINDS))
 
 
-def neighbours(found: DataFrame) -> DataFrame:
-    """A row for each word next to an entity: the document's key, entity, word, where it stands, and its context."""
-    one = found.select("key", F.explode("entities").alias("e")).select(
-        "key",
-        F.concat("e.kind", F.lit(":"), F.when(F.col("e.kind") == 0, F.lower("e.match")).otherwise(F.regexp_replace("e.match", "[^0-9.]", ""))).alias("entity"),
-        F.xxhash64("e.before", "e.after").alias("context"),
-        F.explode(
-            F.array(
-                F.struct(F.col("e.before").alias("text"), (F.col("e.start") - F.length("e.before")).alias("at"), matches(F.col("e.before"), WORD_BEFORE).alias("words")),
-                F.struct(F.col("e.after").alias("text"), F.col("e.end").alias("at"), matches(F.col("e.after"), WORD_AFTER).alias("words")),
-            )
-        ).alias("side"),
-    )
-    words = one.select("key", "entity", "context", "side.at", F.explode("side.words").alias("w"))
-    return words.select("key", "entity", "context", F.lower("w.match").alias("term"), (F.col("at") + F.col("w.start")).alias("start"), (F.col("at") + F.col("w.end")).alias("end"))
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
+def _uses(text: Column) -> Column:
+    """Each different word of a text once, as term, with a hash of the words on both sides of one of its uses."""
+    uses = F.transform(F.array(_words(text)), lambda ws: F.transform(ws, lambda w, i: F.struct(w.alias("term"), F.xxhash64(F.get(ws, i - 1), F.get(ws, i + 1)).alias("context"))))
+    return F.transform(F.array(F.sort_array(uses[0])), lambda s: F.filter(s, lambda u, i: ~F.get(s, i - 1)["term"].eqNullSafe(u["term"])))[0]
+
+
+def _names(entities: Column) -> Column:
+    """The different entities of a document, and the domains of its mail addresses."""
+
+    def named(e: Column) -> Column:
+        mail = F.lower(e["match"])
+        number = F.concat(e["kind"].cast("string"), F.lit(":"), F.regexp_replace(e["match"], "[^0-9.]", ""))
+        return F.when(e["kind"] == 0, F.array(mail, F.concat(F.lit("@"), F.substring_index(mail, "@", -1)))).otherwise(F.array(number))
+
+    return F.array_distinct(F.flatten(F.transform(entities, named)))
 
 
-def telling_terms(near: DataFrame, docs: DataFrame) -> DataFrame:
-    """entity, term and disclosure for words that give much of an entity away.
+def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """term and disclosure for words that give much of some entity away; found has entities and uses.
 
-    Disclosure is the mutual information of word and entity over the information of the entity, so it is 1
-    where the word never stands without it. Repeated copies of a context are no evidence of their own.
+    Disclosure is the mutual information of word and entity over the information of the entity, counted in
+    documents, so it is 1 where the word never stands without it. The word and the entity must also meet
+    more often than any word of the vocabulary would by chance. That takes few documents for a rare
+    entity and more for a common one. Repeated copies of a passage are no evidence of their own.
     """
-    contexts = near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    pairs = contexts.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).filter(F.col("contexts") >= LEAST_CONTEXTS)
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}+"), F.lit(0))).alias("term")).groupBy("term").agg(F.count("*").alias("uses"))
-    everything = words.agg(F.sum("uses").alias("all"))
-    entities = near.groupBy("entity").agg(F.count("*").alias("beside"))
+    named = found.filter(F.size("entities") > 0).select(F.explode(_names(F.col("entities"))).alias("entity"), "uses")
+    again = named.groupBy("entity").agg(F.count("*").alias("beside")).filter("beside > 1")  # others have one context only
+    met = named.join(again, "entity").select("entity", "beside", F.explode("uses").alias("u")).groupBy("entity", "beside", F.col("u.term").alias("term"))
+    pairs = met.agg(F.count("*").alias("together"), F.min("u.context").alias("least"), F.max("u.context").alias("most")).filter("least < most")
+    words = written(docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("uses")), "words")
+    totals = docs.agg(F.count("*").alias("all")).crossJoin(words.agg(F.count("*").alias("vocabulary")))
     known = F.log2(F.col("all") / F.col("beside"))
-    together = F.log2(F.col("together") * F.col("all") / (F.col("uses") * F.col("beside")))
-    counted = pairs.join(words, "term").join(entities, "entity").join(F.broadcast(everything))  # one row
-    return counted.select("entity", "term", F.when(known > 0, together / known).otherwise(0.0).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE)
+    shared = F.log2(F.col("together") * F.col("all") / (F.col("uses") * F.col("beside")))
+    counted = pairs.join(words, "term").join(F.broadcast(totals)).filter(F.col("together") * known > F.log2("vocabulary"))  # one row
+    return counted.groupBy("term").agg(F.max(F.when(known > 0, shared / known).otherwise(0.0)).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE)
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """key, entities and telling words of every document; docs has doc_id and text without nulls.
 
-    `key` is the doc_id and a hash of the text; `terms` holds start, end and whether to remove the word.
+    `key` is the doc_id and a hash of the text; `terms` holds start, end and whether to remove the word, for
+    every place where a telling word stands outside the entities.
     """
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
-    found = written(find_entities(keyed).select("key", "entities"), "personal-data")
-    near = neighbours(found)
-    telling = near.join(telling_terms(near, docs), ["entity", "term"])
-    terms = telling.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", (F.col("disclosure") >= REMOVE).alias("remove")))).alias("terms"))
-    return found.join(terms, "key", "left").withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int,remove:boolean>>")))
+    found = written(find_entities(keyed).select("key", "entities", F.when(F.size("entities") > 0, _uses(F.col("text"))).alias("uses")), "personal-data")
+    telling = written(telling_terms(found, docs), "telling-terms")
+    words = keyed.select("key", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(telling, "term")
+    told = written(words.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", F.col("disclosure") >= REMOVE))).alias("told")), "told")
+    places = F.transform(matches(F.col("text"), WORD), lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.col("told")[F.lower(w["match"])].alias("remove")))
+    terms = keyed.join(told, "key").select("key", F.filter(places, lambda w: w["remove"].isNotNull()).alias("terms")).dropDuplicates(["key"])
+    outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
+    return found.join(terms, "key", "left").select("key", "entities", F.coalesce(outside, F.array().cast("array<struct<start:int,end:int,remove:boolean>>")).alias("terms"))
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -66,6 +66,17 @@ def test_masking_removes_telling_words(spark):
     assert pii.sanitise(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_telling_words_far_from_rare_addresses(spark):
+    # Invented names and addresses: one address in two documents, and two of one domain in a document each.
+    filler = "this and that " * 30
+    rows = [(1, f"Frodo went. {filler} write to x@y.zz"), (2, f"x@y.zz again {filler} so said Frodo, and Frodo left"), (3, "only Frodo here")]
+    rows += [(4, f"Bilbo sings {filler} a@shire.zz"), (5, f"b@shire.zz {filler} with Bilbo now")]
+    rows += [(10 + i, f"this and that went again write only here said left sings with now {i}") for i in range(200)]
+    out = {r.doc_id: r.text for r in pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(name in text for text in out.values() for name in ("Frodo", "Bilbo"))
+    assert out[1].startswith((" went. this", "[WORD] went. this")) and out[10] == rows[5][1]
+
+
 def test_lexicon_allows_one_edit():
     lexicon = toxicity.Lexicon(["rascal", "villain", "scoun*"])
     exact = {w: lexicon.distance(w) for w in ("rascal", "scoundrel", "scoun")}
