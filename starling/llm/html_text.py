@@ -29,17 +29,20 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
     re.DOTALL | re.IGNORECASE,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 
 #: Elements that never hold the article's own text.
 LEFT_OUT = {"nav", "footer", "aside", "form", "head", "menu", "dialog"}
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Whole names in a class, id or role that mark an element as no part of the article.
 MARKS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
     "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "reply",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Marks of articles that are answers to the page's own.
+ANSWERS = {"comment", "reply"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that begin and end a block of text.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
@@ -51,10 +54,11 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 
 def page_blocks(html: str) -> tuple[list[str], bool]:
     """The text blocks of a page in order, and whether its markup settles which belong to the article."""
-    opened: list[tuple[str, bool, bool]] = []  # open elements: name, left out, in the article
+    # Open elements: name, left out (1, or 2 if even an article inside is), in the article.
+    opened: list[tuple[str, int, bool]] = []
     blocks: dict[bool, list[str]] = {True: [], False: []}
     parts: list[str] = []
-    out = article = found = False
+    out, article, found = 0, False, False
 
     def end_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -77,18 +81,24 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
             for k in range(len(opened) - 1, -1, -1):
                 if opened[k][0] == name:
                     del opened[k:]
-                    _, out, article = opened[-1] if opened else ("", False, False)
+                    _, out, article = opened[-1] if opened else ("", 0, False)
                     break
             continue
         if name == "p" or name in BLOCKS:  # a block ends an open paragraph
             while opened and opened[-1][0] == "p" or len(opened) > 1 and opened[-2][0] == "p":
                 del opened[-1 if opened[-1][0] == "p" else -2 :]
-                _, out, article = opened[-1] if opened else ("", False, False)
+                _, out, article = opened[-1] if opened else ("", 0, False)
         if name in EMPTY or m[4].endswith("/"):
             continue
-        marks = {w for n in NAMES.findall(m[4]) for w in re.split(r"[^a-z]+", "".join(n).lower())} if m[4] else set()
+        # A heading's id names its subject.
+        marks = {w for kind, *n in NAMES.findall(m[4]) if name not in HEADINGS or kind.lower() != "id" for w in "".join(n).lower().split()} if m[4] else set()
         inside = article or name in ("article", "main") or "main" in marks and "role" in m[4]
-        left_out = out or name in LEFT_OUT or name == "header" and not article or bool(marks & MARKS and name not in ("html", "body")) or bool(m[4] and HIDDEN.search(m[4]))
+        if out == 2 or name in LEFT_OUT and name != "form" or m[4] and HIDDEN.search(m[4]):
+            left_out = 2
+        elif inside and not article and not marks & ANSWERS:  # the article itself, whatever it or what it stands in is called
+            left_out = 0
+        else:
+            left_out = int(bool(out or name == "form" or name == "header" and not article or marks & MARKS and name not in ("html", "body")))
         found |= inside and not left_out
         opened.append((name, left_out, inside))
         out, article = left_out, inside

@@ -122,6 +122,12 @@ def test_page_text_by_markup():
     assert html_text.page_blocks("") == ([], False)
 
 
+def test_page_text_keeps_articles_and_headings_with_telling_names():
+    page = """<form><div class="no-comments sidebar"><main class="has-sidebar"><h2 id="social">Life</h2><h2 id="related-work">Work</h2>
+    <p>Text</p><div class="sidebar">Links</div></main></div></form><div id="comments"><article class="comment">First!</article></div>"""
+    assert html_text.page_blocks(page) == (["Life", "Work", "Text"], True)
+
+
 def test_page_text_by_host(spark):
     shared = "please read the terms of use before you go on"
     rows = [(i, f"http://h.test/{i}", f"<div>{shared}</div><div>page {i} alone says {i * 7}</div>") for i in range(5)]
