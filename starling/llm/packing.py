@@ -85,6 +85,24 @@ def _price(worth: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     return float(best[room]), pattern
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a regular matrix by elimination, one array operation per column.
+
+    It does without the threads of a linear algebra library, which can wait for each other for ever in
+    a process that also talks to Spark.
+    """
+    n = len(matrix)
+    both = np.hstack([matrix, np.eye(n)])
+    for k in range(n):
+        pivot = k + int(np.abs(both[k:, k]).argmax())
+        both[[k, pivot]] = both[[pivot, k]]
+        both[k] /= both[k, k]
+        factor = both[:, k].copy()
+        factor[k] = 0
+        both -= factor[:, None] * both[k]
+    return both[:, n:]
+
+
 def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows) and how often to use each, as a fraction, to cover demand[i] pieces of size i + 1.
 
@@ -95,8 +113,8 @@ def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = used + 1
     basis = np.diag((room // sizes).astype(float))  # a column per pattern, a row per size in demand
     inverse = np.diag(1 / np.diag(basis))
-    amount = inverse @ demand[used]
-    # einsum: matrices this small only lose time to a threaded matrix product.
+    amount = np.einsum("ij,j->i", inverse, demand[used])
+    # einsum and _inverse use no threads.
     for step in range(1, 50 * len(used) + 1):
         worth = np.full(room, -1.0)
         worth[used] = inverse.sum(axis=0)
@@ -114,7 +132,7 @@ def fractional_plan(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             inverse -= np.outer(move, row)
             inverse[out] = row
         else:
-            inverse = np.linalg.inv(basis)
+            inverse = _inverse(basis)
         amount = np.maximum(np.einsum("ij,j->i", inverse, demand[used]), 0)
     patterns = np.zeros((len(used), room), np.int64)
     patterns[:, used] = np.rint(basis.T)

@@ -143,5 +143,21 @@ def test_plan_is_close_to_the_least_possible():
     assert uses.sum() <= np.ceil(demand @ np.arange(1, 257) / 256) * 1.02 + 1
 
 
+def test_long_planning_ends_after_spark_work(spark, monkeypatch):
+    assert spark.range(1000).selectExpr("sum(id)").first()[0] == 499500
+    inverted = []
+    monkeypatch.setattr(packing, "_inverse", lambda m, f=packing._inverse: inverted.append(len(m)) or f(m))
+    rng = np.random.default_rng(3)
+    demand = np.bincount(np.minimum(rng.lognormal(4, 1, 200_000).astype(int), 256 - 1), minlength=256)
+    patterns, uses = packing.whole_plan(demand)
+    assert inverted  # over 256 steps
+    assert (uses @ patterns == demand).all()
+
+
+def test_inverse():
+    matrix = np.random.default_rng(2).integers(0, 5, (40, 40)).astype(float)
+    assert np.allclose(packing._inverse(matrix) @ matrix, np.eye(40))
+
+
 def test_packing_nothing(spark):
     assert packing.pack_documents(spark.createDataFrame([], DOCS)).collect() == []
