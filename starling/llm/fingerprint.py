@@ -28,14 +28,14 @@ def paragraph_hashes(text: Column) -> Column:
 
 
 def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
-    """One fingerprint (array of numbers) for each combination of the key columns.
+    """One fingerprint (array of numbers) for each combination of the key columns, and the number of its rows.
 
     `texts` has the keys and text, which is not null. Rows that share all keys must have equal texts.
     """
     lanes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"w{k}") for k in range(WORDS)]
     hashes = texts.select(*keys, F.posexplode(paragraph_hashes(F.col("text"))).alias("i", "h"))
     sums = hashes.groupBy(*keys).agg(*lanes, F.count("*").alias("n"), F.count_if(F.col("i") == 0).alias("copies"))
-    return sums.select(*keys, F.array(*[F.expr(f"{c} div copies") for c in [*(f"w{k}" for k in range(WORDS)), "n"]]).alias("fingerprint"))
+    return sums.select(*keys, F.array(*[F.expr(f"{c} div copies") for c in [*(f"w{k}" for k in range(WORDS)), "n"]]).alias("fingerprint"), "copies")
 
 
 def combined(a: Column, b: Column, sign: int = 1) -> Column:
@@ -98,7 +98,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     The half comes from the start of the next document by doc_id. near_edited and near_next tell how
     like a document's fingerprint is to the edited text's and to the next document's. A null text
-    counts as empty. A document that occurs more than once is followed by its copy.
+    counts as empty. A document that occurs more than once is returned as often, and followed by its copy.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
@@ -113,11 +113,12 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     keys = ["doc_id", "next_id", "n_chars", "edited_sha256"]
     each = fingerprints(both.select(*keys, "version.changed", "version.text"), *keys, "changed")
     whole = each.groupBy(*keys).agg(
-        F.max(F.when(~F.col("changed"), F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("changed"), F.col("fingerprint"))).alias("edited")
+        F.max(F.when(~F.col("changed"), F.col("fingerprint"))).alias("own"), F.max(F.when(F.col("changed"), F.col("fingerprint"))).alias("edited"), F.max("copies").alias("copies")
     )
     table = written(whole, "fingerprints")
     following = table.groupBy(F.col("doc_id").alias("next_id")).agg(F.max("own").alias("next"))
-    return table.join(following, "next_id", "left").select(
+    repeated = table.join(following, "next_id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(
         "doc_id",
         "n_chars",
         "edited_sha256",

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -63,6 +64,12 @@ def test_edited_fingerprints(spark):
     assert fingerprint.edited_fingerprints(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_repeated_documents_keep_all_their_fingerprints(spark):
+    rows = [(1, "one two three", "x", 1)] * 4 + [(2, "four five", "x", 1)]
+    got = Counter((r.doc_id, r.fingerprint) for r in fingerprint.edited_fingerprints(spark.createDataFrame(rows, DOCS)).collect())
+    assert sorted(n for _, n in got.items()) == [1, 4]
+
+
 def test_signatures_estimate_similarity():
     random.seed(3)
     base = [f"w{random.randrange(5000)}" for _ in range(600)]
