@@ -5,13 +5,12 @@ Customer table
     spend per customer, review counts per (review id, user) and complete-log
     counts per log id.  The customers the batch can change are those with new
     purchases, new reviews, or reviews whose id gained logs; only they are
-    recomputed, from the parts of all batches up to this one, and written as
-    this batch's changes.  The table is the latest change per customer.  Parts
-    and changes of a batch are rewritten, never appended, so applying a batch
-    twice (a retry or a restart) changes nothing.  Every ``compact_every``
-    batches the parts so far are folded into one snapshot per key, so a batch
-    reads the latest snapshot plus the few parts written since, not every part
-    ever written.
+    recomputed, from the parts of all batches up to this one, and merged into a
+    keyed table in which a later batch wins.  The parts of a batch are
+    rewritten, never appended, so applying a batch twice (a retry or a restart)
+    changes nothing.  Every ``compact_every`` batches the parts so far are
+    folded into one snapshot per key, so a batch reads the latest snapshot plus
+    the few parts written since, not every part ever written.
 
 Location dimension
     New members of a batch (names not seen in earlier batches) are added under
@@ -27,6 +26,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starling import schemas
 from starling.operators import keys as keyops
+from starling.operators.keyed_table import KeyedTable
 from starling.plans import staging, star
 from starling.streaming.batches import BATCH, read_batches, write_batch
 
@@ -132,17 +132,19 @@ def merge_customer_batch(spark: SparkSession, store: str, batch_id: int,
                .select("customer_id", "amount_spent",
                        F.col("num_pos_reviews").cast("long").alias("num_pos_reviews"),
                        F.col("num_reviews").cast("long").alias("num_reviews")))
-    write_batch(changes, f"{store}/customer_changes", batch_id)
+    _customers(store).merge(changes.withColumn(BATCH, F.lit(batch_id).cast("long")))
     if compact_every and (batch_id + 1) % compact_every == 0:
         _snapshot(spark, store, batch_id)
 
 
+def _customers(store: str) -> KeyedTable:
+    columns = StructType([*schemas.CUSTOMER.fields, StructField(BATCH, LongType(), True)])
+    return KeyedTable(f"{store}/customers", columns, ("customer_id",), BATCH)
+
+
 def current_customers(spark: SparkSession, store: str) -> DataFrame:
-    """The customer table: the latest change of every customer."""
-    changes = read_batches(spark, f"{store}/customer_changes", schemas.CUSTOMER, keep_batch=True)
-    latest = F.max_by(F.struct("amount_spent", "num_pos_reviews", "num_reviews"), F.col(BATCH))
-    return (changes.groupBy("customer_id").agg(latest.alias("c"))
-            .select("customer_id", "c.amount_spent", "c.num_pos_reviews", "c.num_reviews"))
+    """The customer table as of the latest batch."""
+    return _customers(store).read(spark).drop(BATCH)
 
 
 def merge_location_batch(spark: SparkSession, dim_dir: str, batch_id: int, logs: DataFrame) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starling import schemas
 from starling.functions.dates import read_iso_day
+from starling.operators.keyed_table import KeyedTable
 from starling.plans import staging, star
 from starling.streaming.batches import BATCH, read_batches, write_batch
 
@@ -94,7 +95,10 @@ def start_daily_state_counts(spark: SparkSession, source: str, out_dir: str, che
     dated = (logs.select(read_iso_day(F.col("date")).alias("day"), "location")
              .where(F.col("day").isNotNull() & F.col("location").isNotNull()))
     daily = dated.groupBy("day", "location").agg(F.count(F.lit(1)).alias("logs"))
-    sink = _split_sink({f"{out_dir}/changes": lambda b: b})
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        _daily_counts(out_dir).merge(batch.withColumn(BATCH, F.lit(batch_id).cast("long")))
+
     return _start(daily, sink, checkpoint, output_mode="update", **trigger)
 
 
@@ -105,11 +109,14 @@ DAILY_COUNTS = StructType([
 ])
 
 
+def _daily_counts(out_dir: str) -> KeyedTable:
+    columns = StructType([*DAILY_COUNTS.fields, StructField(BATCH, LongType(), True)])
+    return KeyedTable(f"{out_dir}/counts", columns, ("day", "location"), BATCH)
+
+
 def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest running count of every (day, location) emitted so far."""
-    changes = read_batches(spark, f"{out_dir}/changes", DAILY_COUNTS, keep_batch=True)
-    return (changes.groupBy("day", "location")
-            .agg(F.max_by("logs", BATCH).alias("logs")))
+    return _daily_counts(out_dir).read(spark).drop(BATCH)
 
 
 def staged_output(spark: SparkSession, out_dir: str, schema, part: str = "staged") -> DataFrame:
