@@ -134,14 +134,15 @@ def log_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 RAW_PREFIX = "raw_"
 
-def conform_purchases(raw: DataFrame) -> DataFrame:
+def conform_purchases(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bind the export by header name, convert to the declared types, attach a reason.
 
     Output: the eight raw columns (prefixed ``raw_``, since column names are
     case-insensitive), the eight typed table columns and ``reason`` (NULL when
-    the row fits, else the name of a failing table column).  Text is kept
-    exactly; a NULL detail becomes ''.  Numbers and the date are read after
-    trimming spaces, and NULL or empty reads as NULL.
+    the row fits, else the name of a failing table column), and any further
+    columns of the export that ``keep`` names.  Text is kept exactly; a NULL
+    detail becomes ''.  Numbers and the date are read after trimming spaces, and
+    NULL or empty reads as NULL.
 
     Values are converted once per row, then checked against the converted
     columns.
@@ -167,6 +168,7 @@ def conform_purchases(raw: DataFrame) -> DataFrame:
     row = F.struct(
         *[F.col(c).alias(RAW_PREFIX + c) for c in names],
         *[typed[c].alias(c) for c in names.values()],
+        *keep,
     )
     converted = raw.select(F.explode(F.array(row)).alias("_row")).select("_row.*")
     checks: list[tuple[str, Column]] = []
