@@ -11,6 +11,8 @@ other documents say.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,8 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: A word that can give an entity away: three letters or more.
 WORD = r"\p{L}{3,}+"
+#: Buckets of the table that tells which words can be telling ones.
+BUCKETS = 1 << 20
 #: Share of the information about an entity from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -103,9 +107,12 @@ def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     more often than any word of the vocabulary would by chance. That takes few documents for a rare
     entity and more for a common one. Repeated copies of a passage are no evidence of their own.
     """
-    named = found.filter(F.size("entities") > 0).select(F.explode(_names(F.col("entities"))).alias("entity"), "uses")
+    named = found.filter(F.size("entities") > 0).select("key", F.explode(_names(F.col("entities"))).alias("entity"))
     again = named.groupBy("entity").agg(F.count("*").alias("beside")).filter("beside > 1")  # others have one context only
-    met = named.join(again, "entity").select("entity", "beside", F.explode("uses").alias("u")).groupBy("entity", "beside", F.col("u.term").alias("term"))
+    # Entities find their documents before they meet any words, so an entity of very many documents is as spread as these.
+    shared_by = named.join(again, "entity").groupBy("key").agg(F.collect_set(F.struct("entity", "beside")).alias("shared"))
+    used = found.join(shared_by, "key").select(F.explode("shared").alias("s"), "uses").select("s.*", F.explode("uses").alias("u"))
+    met = used.groupBy("entity", "beside", F.col("u.term").alias("term"))
     pairs = met.agg(F.count("*").alias("together"), F.min("u.context").alias("least"), F.max("u.context").alias("most")).filter("least < most")
     words = written(docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("uses")), "words")
     totals = docs.agg(F.count("*").alias("all")).crossJoin(words.agg(F.count("*").alias("vocabulary")))
@@ -115,6 +122,19 @@ def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.max(F.when(known > 0, shared / known).otherwise(0.0)).alias("disclosure")).filter(F.col("disclosure") >= GENERALISE)
 
 
+def _may_be(terms: DataFrame) -> Callable[[Column], Column]:
+    """A test for words that passes all given terms and few others, of one size however many terms there are."""
+
+    def bucket(word: Column) -> Column:
+        return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+
+    taken = bytearray(BUCKETS)
+    for row in terms.select(bucket(F.col("term")).alias("bucket")).distinct().toLocalIterator():  # at most BUCKETS numbers
+        taken[row["bucket"]] = 1
+    table = F.lit(taken)
+    return lambda word: F.substring(table, bucket(word) + 1, F.lit(1)) == F.lit(bytearray([1]))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """key, entities and telling words of every document; docs has doc_id and text without nulls.
 
@@ -124,10 +144,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("hash")).alias("key"), "text")
     found = written(find_entities(keyed).select("key", "entities", F.when(F.size("entities") > 0, _uses(F.col("text"))).alias("uses")), "personal-data")
     telling = written(telling_terms(found, docs), "telling-terms")
-    words = keyed.select("key", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(telling, "term")
-    told = written(words.groupBy("key").agg(F.map_from_entries(F.collect_set(F.struct("term", F.col("disclosure") >= REMOVE))).alias("told")), "told")
-    places = F.transform(matches(F.col("text"), WORD), lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"), F.col("told")[F.lower(w["match"])].alias("remove")))
-    terms = keyed.join(told, "key").select("key", F.filter(places, lambda w: w["remove"].isNotNull()).alias("terms")).dropDuplicates(["key"])
+    # Texts stay where they are: only places of words that may be telling leave them.
+    may_be = _may_be(telling)
+    places = F.filter(matches(F.col("text"), WORD), lambda w: may_be(F.lower(w["match"])))
+    hits = keyed.filter(F.exists(_words(F.col("text")), may_be)).select("key", F.explode(places).alias("w"))
+    told = hits.select("key", F.lower("w.match").alias("term"), "w.start", "w.end").join(telling, "term")
+    terms = told.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end", (F.col("disclosure") >= REMOVE).alias("remove")))).alias("terms"))
     outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (t["start"] < e["end"]) & (e["start"] < t["end"])))
     return found.join(terms, "key", "left").select("key", "entities", F.coalesce(outside, F.array().cast("array<struct<start:int,end:int,remove:boolean>>")).alias("terms"))
 
@@ -157,8 +179,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     found = find_personal_data(texts).filter((F.size("entities") > 0) | (F.size("terms") > 0))
     spans = found.groupBy("key").agg(F.first(F.sort_array(F.concat(entities, terms))).alias("spans"))
     spans = spans.select(F.col("key.doc_id").alias("_id"), F.col("key.hash").alias("_hash"), F.col("spans").alias("_spans"))
-    joined = docs.join(spans, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash")), "left")
-    text = F.when(F.col("_spans").isNull(), docs["text"]).otherwise(_masked(docs["text"], F.col("_spans")))
+    joined = docs.join(spans, docs["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(docs["text"]) == spans["_hash"]), "left")
+    text = F.when(spans["_spans"].isNull(), docs["text"]).otherwise(_masked(docs["text"], spans["_spans"]))
     return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
 
 

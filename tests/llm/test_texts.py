@@ -66,6 +66,13 @@ def test_masking_removes_telling_words(spark):
     assert pii.sanitise(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_masking_accepts_any_other_columns(spark):
+    """The address and the number are made up for the test."""
+    row = ("write to ann@example.org", 1, 2, "three", "x")
+    docs = spark.createDataFrame([(7, *row), (7, *row)], "doc_id long, text string, _id long, _hash long, _spans string, entities string")
+    assert [tuple(r) for r in pii.sanitise(docs).collect()] == [(7, "write to [EMAIL]", *row[1:])] * 2
+
+
 def test_telling_words_far_from_rare_addresses(spark):
     # Invented names and addresses: one address in two documents, and two of one domain in a document each.
     filler = "this and that " * 30
