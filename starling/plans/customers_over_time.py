@@ -6,7 +6,7 @@ rows to one per customer, day or month and orders only those.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.functions.dates import read_iso_day
@@ -38,17 +38,22 @@ def customer_retention(spark: SparkSession, root: str) -> DataFrame:
         "customers", bought.alias("active"), (bought / F.col("customers")).alias("retention"))
 
 
+def _dated_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """arrival_no and day of every accepted log with a readable date."""
+    arrivals = read_parquet_table(spark, root, "log_arrivals").select(
+        F.col("arrival_no").cast("string").alias("id_review"), F.col("log").cast("string").alias("log"))
+    logs = staging.accepted_logs(staging.shred_logs(arrivals)).select(
+        F.col("log_id").cast("long").alias("arrival_no"), read_iso_day(trim_to_null(F.col("log_date"))).alias("day"))
+    return logs.where(F.col("day").isNotNull())
+
+
 def late_log_share(spark: SparkSession, root: str) -> DataFrame:
     """Per month of the logs' dates, how many logs arrived after a log with a later date.
 
     A log is late when the first arrival among all later days came before it, so
     one row per day decides about any number of logs.
     """
-    arrivals = read_parquet_table(spark, root, "log_arrivals").select(
-        F.col("arrival_no").cast("string").alias("id_review"), F.col("log").cast("string").alias("log"))
-    logs = staging.accepted_logs(staging.shred_logs(arrivals)).select(
-        F.col("log_id").cast("long").alias("arrival_no"), read_iso_day(trim_to_null(F.col("log_date"))).alias("day"))
-    logs = logs.where(F.col("day").isNotNull())
+    logs = _dated_arrivals(spark, root)
     days = logs.groupBy("day").agg(F.min("arrival_no").alias("first"))
     later = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     days = days.select("day", F.min("first").over(later).alias("later_day_began"))
@@ -58,6 +63,26 @@ def late_log_share(spark: SparkSession, root: str) -> DataFrame:
             .withColumn("late_share", F.col("late_logs") / F.col("logs")))
 
 
+def log_delay_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of the late logs' dates, the median, 90 % and greatest delay in days behind the latest date that had arrived.
+
+    The first arrivals of the days are as few as days are, so they go to all tasks as one array.
+    """
+    logs = _dated_arrivals(spark, root)
+    began = logs.groupBy("day").agg(F.min("arrival_no").alias("first")).agg(F.collect_list(F.struct("day", "first")).alias("began"))  # one row
+    latest = F.array_max(F.transform(F.filter("began", lambda d: d["first"] < F.col("arrival_no")), lambda d: d["day"]))
+    late = logs.join(F.broadcast(began)).select("day", F.datediff(latest, "day").alias("delay")).where(F.col("delay") > 0)
+    counts = late.groupBy(F.date_format("day", "yyyy-MM").alias("month"), "delay").agg(F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy("month")
+    ranked = counts.withColumns({"upto": F.sum("n").over(month.orderBy("delay")), "all": F.sum("n").over(month)})
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("all") * percent, F.col("delay")))
+
+    return ranked.groupBy("month").agg(
+        F.sum("n").alias("late_logs"), quantile(50).alias("median_days"), quantile(90).alias("p90_days"), F.max("delay").alias("max_days"))
+
+
 def purchases_after_reviews(spark: SparkSession, root: str) -> DataFrame:
     """For each dated review by a purchaser, the next purchase on a later day and the days until then.
 
@@ -79,3 +104,19 @@ def purchases_after_reviews(spark: SparkSession, root: str) -> DataFrame:
     return fact.join(found, ["user_id", "review_day"]).select(
         "review_id", "user_id", "positive_review", "review_day", "next_purchase",
         F.datediff(F.col("next_purchase").cast("date"), F.col("review_day")).alias("days"))
+
+
+#: The delays as one SQL statement over the arrivals.
+LOG_DELAY_DAYS_SQL = f"""WITH log_reviews AS (SELECT arrival_no::VARCHAR AS id_review, log FROM log_arrivals),
+{staging.SHREDDED_LOGS_CTE},
+dated AS (
+  SELECT id_review::BIGINT AS arrival_no, CASE WHEN regexp_matches(d, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN TRY_STRPTIME(d, '%Y-%m-%d')::DATE END AS day
+  FROM (SELECT id_review, {star._trim_sql("log_date")} AS d FROM shredded_logs WHERE reason IS NULL)
+),
+delays AS (
+  SELECT strftime(day, '%Y-%m') AS month,
+         (max(day) OVER (ORDER BY arrival_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - day)::INTEGER AS delay
+  FROM dated WHERE day IS NOT NULL
+)
+SELECT month, count(*) AS late_logs, quantile_disc(delay, 0.5) AS median_days, quantile_disc(delay, 0.9) AS p90_days, max(delay) AS max_days
+FROM delays WHERE delay > 0 GROUP BY month"""
