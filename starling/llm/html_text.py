@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import numpy as np
@@ -37,11 +38,16 @@ LEFT_OUT = {"nav", "footer", "aside", "form", "head", "menu", "dialog"}
 #: Whole names in a class, id or role that mark an element as no part of the article.
 MARKS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies",
-    "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "reply",
-    "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "preview", "promo", "related", "replies", "reply",
+    "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "teaser", "toolbar", "widget",
 }
-#: Marks of articles that are answers to the page's own.
-ANSWERS = {"comment", "reply"}
+#: Words for how something is laid out. A name of marks and these, such as ad-container, is a mark; one with any other word isn't.
+LAYOUT = {
+    "area", "bar", "block", "body", "box", "card", "container", "content", "feed", "group", "inner", "item", "items", "link", "links", "list",
+    "outer", "panel", "posts", "row", "section", "slot", "thread", "title", "unit", "wrap", "wrapper",
+}
+#: Marks of articles that are not the page's own but answer it or lead to others.
+OTHERS = {"comment", "preview", "reply", "teaser"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Elements that begin and end a block of text.
 BLOCKS = {
@@ -52,6 +58,17 @@ BLOCKS = {
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
 
+@lru_cache(maxsize=10_000)
+def _marks(names: str) -> frozenset[str]:
+    """The marks among the names of a class, id or role."""
+    found = set()
+    for name in names.lower().split():
+        words = set(re.split("[-_]+", name))
+        if words & MARKS and words <= MARKS | LAYOUT:
+            found |= words & MARKS
+    return frozenset(found)
+
+
 def page_blocks(html: str) -> tuple[list[str], bool]:
     """The text blocks of a page in order, and whether its markup settles which belong to the article."""
     # Open elements: name, left out (1, or 2 if even an article inside is), in the article.
@@ -90,15 +107,16 @@ def page_blocks(html: str) -> tuple[list[str], bool]:
                 _, out, article = opened[-1] if opened else ("", 0, False)
         if name in EMPTY or m[4].endswith("/"):
             continue
-        # A heading's id names its subject.
-        marks = {w for kind, *n in NAMES.findall(m[4]) if name not in HEADINGS or kind.lower() != "id" for w in "".join(n).lower().split()} if m[4] else set()
-        inside = article or name in ("article", "main") or "main" in marks and "role" in m[4]
+        named = [(kind.lower(), "".join(n)) for kind, *n in NAMES.findall(m[4])] if m[4] else []
+        # A word inside a line is part of its sentence whatever it is called, and a heading's id names its subject.
+        marks = {w for kind, n in named if name in BLOCKS and (name not in HEADINGS or kind != "id") for w in _marks(n)}
+        inside = article or name in ("article", "main") or ("role", "main") in named
         if out == 2 or name in LEFT_OUT and name != "form" or m[4] and HIDDEN.search(m[4]):
             left_out = 2
-        elif inside and not article and not marks & ANSWERS:  # the article itself, whatever it or what it stands in is called
+        elif inside and not article and not marks & OTHERS:  # the article itself, whatever it or what it stands in is called
             left_out = 0
         else:
-            left_out = int(bool(out or name == "form" or name == "header" and not article or marks & MARKS and name not in ("html", "body")))
+            left_out = int(bool(out or name == "form" or name == "header" and not article or marks and name not in ("html", "body")))
         found |= inside and not left_out
         opened.append((name, left_out, inside))
         out, article = left_out, inside

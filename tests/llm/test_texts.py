@@ -135,6 +135,13 @@ def test_page_text_keeps_articles_and_headings_with_telling_names():
     assert html_text.page_blocks(page) == (["Life", "Work", "Text"], True)
 
 
+def test_page_text_without_parts_named_by_marks_and_layout():
+    page = """<main><article><p>The price of a <span class="share">share</span> rose.</p><div class="cookie-banner">We use cookies</div>
+    <div class="related-work"><p>Others found this too.</p></div><div class="ad-container"><p>Buy</p></div><ul class="comment-list"><li>First!</ul>
+    <div class="related_posts wide">More</div></article><article class="teaser"><p>Read this next</p></article></main>"""
+    assert html_text.page_blocks(page) == (["The price of a share rose.", "Others found this too."], True)
+
+
 def test_page_text_by_host(spark):
     shared = "please read the terms of use before you go on"
     rows = [(i, f"http://h.test/{i}", f"<div>{shared}</div><div>page {i} alone says {i * 7}</div>") for i in range(5)]
