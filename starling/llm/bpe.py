@@ -27,7 +27,10 @@ class RunEncoder:
 
     def encode(self, run: str) -> np.ndarray:
         """The ids of a run of any length; an empty run has none."""
-        text = "".join(piece for piece, _ in self.bytes.pre_tokenize_str(run))
+        return self.merge("".join(piece for piece, _ in self.bytes.pre_tokenize_str(run)))
+
+    def merge(self, text: str) -> np.ndarray:
+        """The ids of a run that is written in byte-level characters already."""
         if not text:
             return np.zeros(0, np.uint32)
         cuts = [*range(0, len(text), LEAF), len(text)]

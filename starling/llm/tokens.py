@@ -4,7 +4,8 @@ A tokenizer whose text is split into words before merging gives every word the s
 stands. Each process therefore asks the library for a word's ids once, keeps them in a table of
 bounded size, and assembles texts from that table with array operations. Texts with characters
 outside the table of character classes, or with a special token's own string, go to the library
-whole. Very long words are merged by `starling.llm.bpe.encode_run`.
+whole. Very long words of any script are merged by `starling.llm.bpe.RunEncoder`, unless their text
+holds a special token's string.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -25,6 +27,8 @@ SPACES = [9, 10, 11, 12, 13, 32, 0x85, 0xA0]
 SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 #: Words longer than this are merged by halves and kept out of the table.
 LONG_WORD = 64
+#: Text without white space that may hold a word of more than LONG_WORD bytes.
+LONG_RUN = regex.compile(rf"(?<!\S)\S{{{LONG_WORD // 4}}}")
 #: Slots of the word table; it starts afresh when half of them are taken.
 SLOTS = 1 << 21
 #: Characters handled at once.
@@ -59,6 +63,7 @@ class TokenEncoder:
         vocab = spec["model"]["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         self.runs = RunEncoder(vocab, merges, "</w>")
+        self.model = self.library.model
         self.words = Tokenizer(models.BPE(vocab, merges, end_of_word_suffix="</w>"))
         self.words.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.Split(" ", "removed"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
@@ -102,6 +107,21 @@ class TokenEncoder:
         np.cumsum([len(x) for x in found], out=starts[1:])
         return np.fromiter((i for x in found for i in x), np.uint32, int(starts[-1])), starts
 
+    def _any_script(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_whole`, but long words are merged by halves; the library's own steps find the words."""
+        own = {}
+        for i, text in enumerate(texts):
+            if LONG_RUN.search(text) and not any(s in text for s in self.specials):
+                words = [w for w, _ in self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))]
+                if max(map(len, words), default=0) > LONG_WORD:
+                    parts = (self.runs.merge(w).tolist() if len(w) > LONG_WORD else [t.id for t in self.model.tokenize(w)] for w in words)
+                    own[i] = np.fromiter(chain.from_iterable(parts), np.uint32)
+        ids, starts = self._whole(["" if i in own else t for i, t in enumerate(texts)])
+        if not own:
+            return ids, starts
+        found = [own.get(i, ids[starts[i] : starts[i + 1]]) for i in range(len(texts))]
+        return np.concatenate(found), np.cumsum([0, *map(len, found)])
+
     def _chunk(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         units = np.frombuffer("\n".join(texts).encode("utf-16-le", "surrogatepass"), np.uint16)
         kinds = self.kinds[units]
@@ -111,7 +131,7 @@ class TokenEncoder:
             whole |= set(np.searchsorted(np.cumsum(np.array(sizes) + 1), strange, side="right").tolist())
         if whole:
             rest, order = self._chunk([("" if i in whole else t) for i, t in enumerate(texts)]), sorted(whole)
-            ids, starts = self._whole([texts[i] for i in order])
+            ids, starts = self._any_script([texts[i] for i in order])
             pieces, counts, at = [], rest[1].copy(), np.concatenate([[0], np.cumsum(rest[1])])
             done = 0
             for k, i in enumerate(order):

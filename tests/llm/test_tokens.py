@@ -54,6 +54,20 @@ def test_encoder_equals_library_on_random_text(library):
         assert ids[starts[i] : starts[i + 1]].tolist() == expected(library, text), text
 
 
+def test_long_words_of_any_script_are_merged_by_halves(library, monkeypatch):
+    random.seed(8)
+    scripts = ["漢字仮名交文", "абвгдежз", "αβγδσς", "😀😃🎉", "กขคงจ", "é́ñЙ"]
+    texts = ["".join(random.choices(letters, k=n)) for letters in scripts for n in (15, 30, 70, 900, 5000)]
+    texts += [f"Ein Wort, {t} it's 12 {t}'s — end" for t in texts] + ["漢" * 400 + " <|endoftext|> " + "字" * 400, "<|ENDOFTEXT|>" + "漢" * 400]
+    tokens, merged = encoder(tokenizer_file()), []
+    merge = tokens.runs.merge
+    monkeypatch.setattr(tokens.runs, "merge", lambda word: merged.append(word) or merge(word))
+    ids, starts = tokens.encode(texts)
+    for i, text in enumerate(texts):
+        assert ids[starts[i] : starts[i + 1]].tolist() == expected(library, text), text[:50]
+    assert len(merged) > 50
+
+
 def test_round_trip_digests(docs, library):
     got = {r.doc_id: r for r in codec.round_trip_digests(docs).collect()}
     assert len(got) == len(TEXTS)
