@@ -24,9 +24,9 @@ from starling.sources.tables import read_parquet_table
 
 #: At most about this many labelled documents are used to learn from, picked by a hash of their id.
 SAMPLE = 20_000
-#: Most lexicon entries, how clearly an entry must separate toxic texts (log-likelihood
-#: ratio), and the least share of toxic texts among those with it.
-TERMS, EVIDENCE, PURE = 2000, 18.0, 0.75
+#: How clearly a lexicon entry must separate toxic texts (log-likelihood ratio), and the least share of toxic
+#: texts among those with it. An entry needs several toxic texts, so the sample bounds the lexicon's size.
+EVIDENCE, PURE = 18.0, 0.75
 #: Lengths of word beginnings that can become entries, and of words that may be misspelled.
 STEMS, FUZZY_FROM = (4, 5, 6, 7), 5
 #: Words on each side that belong to a hit's context; how much quoted and misspelled terms count.
@@ -148,7 +148,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     expected = F.lit(toxic / total)
     clean = F.col("n") - F.col("t")
     ratio = 2 * (F.col("t") * F.log(F.col("t") / F.col("n") / expected) + F.when(clean > 0, clean * F.log(clean / F.col("n") / (1 - expected))).otherwise(0.0))
-    best = counts.filter((F.col("t") >= PURE * F.col("n")) & (ratio >= EVIDENCE)).orderBy(ratio.desc(), "form").limit(TERMS).collect()
+    best = counts.filter((F.col("t") >= PURE * F.col("n")) & (ratio >= EVIDENCE)).orderBy(ratio.desc(), "form").collect()
     found = {r["form"]: r["t"] for r in best}
     entries = []
     for form, n in found.items():
