@@ -28,8 +28,8 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 #: A word that can give an entity away: three letters or more.
 WORD = r"\p{L}{3,}+"
-#: Buckets of the table that tells which words can be telling ones.
-BUCKETS = 1 << 20
+#: Bytes for each telling word in the table that tells which words can be telling ones, and its most bytes in all.
+SPREAD, TABLE = 256, 1 << 20
 #: Share of the information about an entity from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 
@@ -123,16 +123,25 @@ def telling_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _may_be(terms: DataFrame) -> Callable[[Column], Column]:
-    """A test for words that passes all given terms and few others, of one size however many terms there are."""
+    """A test for words that passes all given terms and hardly any others.
 
-    def bucket(word: Column) -> Column:
-        return F.pmod(F.xxhash64(word), F.lit(BUCKETS)).cast("int")
+    It is a Bloom filter that grows with the terms up to a fixed size. It is kept small because the text of a
+    plan, which Spark's driver holds, repeats it wherever it is used.
+    """
+    size = min(TABLE, 1 << (SPREAD * terms.count()).bit_length())
+
+    def places(word: Column) -> list[Column]:
+        return [F.pmod(F.shiftrightunsigned(F.xxhash64(word), shift), F.lit(size)).cast("int") for shift in (0, 20, 40)]
+
+    taken = bytearray(size)
+    for row in terms.select(F.explode(F.array(*places(F.col("term")))).alias("place")).distinct().coalesce(1).toLocalIterator():  # at most TABLE numbers
+        taken[row["place"]] = 1
+
+    def test(word: Column) -> Column:
+        first, second, third = (F.substring(F.lit(taken), place + 1, F.lit(1)) == F.lit(bytearray([1])) for place in places(word))
+        return first & second & third
 
-    taken = bytearray(BUCKETS)
-    for row in terms.select(bucket(F.col("term")).alias("bucket")).distinct().toLocalIterator():  # at most BUCKETS numbers
-        taken[row["bucket"]] = 1
-    table = F.lit(taken)
-    return lambda word: F.substring(table, bucket(word) + 1, F.lit(1)) == F.lit(bytearray([1]))
+    return test
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

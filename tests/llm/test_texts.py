@@ -84,6 +84,14 @@ def test_telling_words_far_from_rare_addresses(spark):
     assert out[1].startswith((" went. this", "[WORD] went. this")) and out[10] == rows[5][1]
 
 
+def test_words_that_may_be_telling(spark):
+    words = spark.range(40_000).selectExpr("concat('w', id) AS term", "id")
+    for n in (0, 1, 300, 9000):  # the last needs a table of the largest size
+        passed = words.filter(pii._may_be(words.filter(f"id < {n}"))(words["term"]))
+        assert passed.filter(f"id < {n}").count() == n
+        assert passed.count() - n <= 40
+
+
 def test_lexicon_allows_one_edit():
     lexicon = toxicity.Lexicon(["rascal", "villain", "scoun*"])
     exact = {w: lexicon.distance(w) for w in ("rascal", "scoundrel", "scoun")}
