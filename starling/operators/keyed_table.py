Move purchase lines through fewer shuffles in purchase_refresh_changes

Symptom: loading an export and refreshing it shuffled every purchase line several times over.
Evidence: over 0.02 GB of exports it wrote 483 MB of shuffle data and read 726 MB. The first load matched all lines against their own invoices, the merge grouped lines that were already distinct, and the match grouped both tables twice.
Fix: a first load lists its lines as added without a match, lines that differ are written once before they are matched by invoice and product, and a keyed table takes a batch with one row per key as it is.
Effect: at 1 GB of input CPU 1192 -> 790 s, shuffle 5.30 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 1.11 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 975 -> 940 MB; at 6 GB of input CPU 5293 -> 3594 s, shuffle 32.06 -> 17.12 GB, spill 16.85 -> 9.74 GB, read 6.64 -> 7.05 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 1913 -> 1913 MB; with hot keys, at 1 GB of input CPU 1396 -> 1098 s, shuffle 7.65 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 2.05 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 1309 -> 1141 MB.

@@ -67,11 +67,15 @@ class KeyedTable:
         """The current row of every key."""
         return self._current(self._read(spark, self.parts(spark)[1]))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Bring in a batch: rows of new keys enter, newer rows replace older ones, others change nothing."""
+    def merge(self, rows: DataFrame, one_per_key: bool = False) -> None:
+        """Bring in a batch: rows of new keys enter, newer rows replace older ones, others change nothing.
+
+        With `one_per_key` no two rows of the batch share a key, so it is written without being grouped.
+        """
         spark = rows.sparkSession
         number, parts = self.parts(spark)
-        parts.append(self._write(self._current(rows.select(*self.columns.names))))
+        batch = rows.select(*self.columns.names)
+        parts.append(self._write(batch if one_per_key else self._current(batch)))
         if len(parts) >= FOLD:
             parts = [self._write(self._current(self._read(spark, parts)))]
         entry = spark.createDataFrame([(parts,)], "parts array<string>").coalesce(1)

@@ -2,7 +2,7 @@
 
 An export has no line ids and may hold equal lines, so the table is kept as different lines with their
 number of copies. A refresh compares copies in one grouping of both, writes only the lines whose number
-differs, and a line that is gone keeps an entry with no copies.
+differs, and a line that is gone keeps an entry with no copies. The first load has nothing to compare with.
 """
 
 from __future__ import annotations
@@ -37,13 +37,15 @@ def compare(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Lines whose number of copies differs: the line, before, after and what became of its product on the invoice.
 
     Both inputs are lines with `copies`. `change` is 'added' or 'removed' where all changed lines of the
-    invoice and product gained or lost copies, and 'changed' where some gained and others lost.
+    invoice and product gained or lost copies, and 'changed' where some gained and others lost. The lines
+    that differ are written in between, as they are read twice and the grouping behind them covers both inputs.
     """
     none = F.lit(0).cast("long")
     both = earlier.select(*LINE, F.col("copies").alias("before"), none.alias("after")).unionAll(
         later.select(*LINE, none.alias("before"), F.col("copies").alias("after"))
     )
-    changed = both.groupBy(*LINE).agg(F.sum("before").alias("before"), F.sum("after").alias("after")).where(F.col("before") != F.col("after"))
+    differing = both.groupBy(*LINE).agg(F.sum("before").alias("before"), F.sum("after").alias("after")).where(F.col("before") != F.col("after"))
+    changed = publish(differing, fresh_folder(earlier.sparkSession, "differing-lines"))
     entries = changed.groupBy(F.col("invoice_number").alias("invoice"), F.col("stock_code").alias("code")).agg(
         F.bool_or(F.col("after") > F.col("before")).alias("gained"), F.bool_or(F.col("after") < F.col("before")).alias("lost")
     )
@@ -52,6 +54,11 @@ def compare(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return changed.join(entries, same).select(*LINE, "before", "after", change.alias("change"))
 
 
+def added(lines: DataFrame) -> DataFrame:
+    """What `compare` returns where there are no earlier lines."""
+    return lines.select(*LINE, F.lit(0).cast("long").alias("before"), F.col("copies").alias("after"), F.lit("added").alias("change"))
+
+
 def refresh(spark: SparkSession, path: str, export: DataFrame) -> DataFrame:
     """Bring the purchase table below `path` up to date with a full raw export; the changes.
 
@@ -63,9 +70,10 @@ def refresh(spark: SparkSession, path: str, export: DataFrame) -> DataFrame:
     rows = publish(split_refused(checked, LINE, raw), f"{path}/exports", "refused")
     later = rows.where(~F.col("refused")).groupBy(*LINE).agg(F.count(F.lit(1)).alias("copies"))
     table = purchase_copies(f"{path}/lines")
-    changes = publish(compare(table.read(spark), later), f"{path}/changes")
-    number = table.parts(spark)[0] + 1
-    table.merge(changes.select(*LINE, F.col("after").alias("copies"), F.lit(number).cast("long").alias("refresh")))
+    latest = table.parts(spark)[0]
+    changes = publish(compare(table.read(spark), later) if latest else added(later), f"{path}/changes")
+    current = changes.select(*LINE, F.col("after").alias("copies"), F.lit(latest + 1).cast("long").alias("refresh"))
+    table.merge(current, one_per_key=True)
     return changes
 
 

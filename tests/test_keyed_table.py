@@ -56,3 +56,12 @@ def test_null_keys_and_an_empty_table(spark, tmp_path):
     table.merge(rows)
     table.merge(rows.where("n = 1"))
     assert Counter(rows_of_spark(table.read(spark))) == Counter([(None, 3, "b"), (7, 2, None)])
+
+
+def test_a_batch_with_one_row_per_key_is_written_as_it_is(spark, tmp_path):
+    columns = "k long, n long, v string"
+    rows = spark.createDataFrame([(None, 1, "a"), (7, 1, "b"), (8, 1, None)], columns)
+    table = keyed_table.KeyedTable(str(tmp_path / "t"), rows.schema, ("k",), "n")
+    table.merge(rows, one_per_key=True)
+    table.merge(spark.createDataFrame([(None, 2, None), (7, 0, "c")], columns), one_per_key=True)
+    assert Counter(rows_of_spark(table.read(spark))) == Counter([(None, 2, None), (7, 1, "b"), (8, 1, None)])
