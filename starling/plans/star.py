@@ -14,7 +14,7 @@ pairs at all: both sides are first collapsed per id and the counts multiplied
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling import schemas
@@ -166,8 +166,8 @@ def review_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 # ---------------------------------------------------------------- customer
 
-def spend_per_customer(purchases: DataFrame, price: str = "truncate") -> DataFrame:
-    """``(customer_id, amount_spent)`` over loaded purchases with a customer.
+def spend_per_customer(purchases: DataFrame, price: str = "truncate", *more: Column) -> DataFrame:
+    """``(customer_id, amount_spent)`` over loaded purchases with a customer, then any ``more`` aggregates of them.
 
     ``truncate`` multiplies the quantity by the price truncated toward zero to
     whole units, as longs (no 32-bit wrap); ``exact`` keeps three decimals.
@@ -184,7 +184,7 @@ def spend_per_customer(purchases: DataFrame, price: str = "truncate") -> DataFra
     else:
         raise ValueError(f"price must be 'truncate' or 'exact', got {price!r}")
     return (purchases.where(F.col("customer_id").isNotNull())
-            .groupBy("customer_id").agg(total.alias("amount_spent")))
+            .groupBy("customer_id").agg(total.alias("amount_spent"), *more))
 
 
 def summarise_customers(purchases: DataFrame, reviews: DataFrame, logs: DataFrame,

@@ -95,11 +95,9 @@ def merge_customer_batch(spark: SparkSession, store: str, batch_id: int,
     purchases = purchases if purchases is not None else _empty(spark, "user_purchase")
 
     loaded = staging.loaded_purchases(staging.conform_purchases(purchases))
-    spend = star.spend_per_customer(loaded, "truncate")
-    lines = loaded.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
-    spend_part = (lines.join(spend, "customer_id", "left")
-                  .select(F.col("customer_id").cast("string").alias("customer_id"),
-                          F.col("amount_spent").alias("spend"), "lines"))
+    spend = star.spend_per_customer(loaded, "truncate", F.count(F.lit(1)).alias("lines"))
+    spend_part = spend.select(F.col("customer_id").cast("string").alias("customer_id"),
+                              F.col("amount_spent").alias("spend"), "lines")
     review_part = (star.review_side(staging.classify(reviews)).where(F.col("review_id").isNotNull())
                    .groupBy("review_id", "user_id")
                    .agg(F.count(F.lit(1)).alias("n"), F.sum("positive_review").cast("long").alias("pos")))
@@ -121,18 +119,14 @@ def merge_customer_batch(spark: SparkSession, store: str, batch_id: int,
 
     spend_now = (spend_all.join(affected, spend_all["customer_id"] == affected["k"], "left_semi")
                  .groupBy("customer_id").agg(F.sum("spend").alias("amount_spent")))
-    user_reviews = reviews_all.join(affected, reviews_all["user_id"] == affected["k"], "left_semi")
-    log_totals = (logs_all.join(user_reviews.select("review_id"), logs_all["log_id"] == F.col("review_id"), "left_semi")
-                  .groupBy("log_id").agg(F.sum("n").alias("l")))
-    counts = (user_reviews.join(log_totals, user_reviews["review_id"] == log_totals["log_id"], "inner")
-              .groupBy("user_id")
-              .agg(F.sum(F.col("pos") * F.col("l")).alias("num_pos_reviews"),
-                   F.sum(F.col("n") * F.col("l")).alias("num_reviews")))
-    changes = (spend_now.join(counts, spend_now["customer_id"] == counts["user_id"], "inner")
-               .select("customer_id", "amount_spent",
-                       F.col("num_pos_reviews").cast("long").alias("num_pos_reviews"),
-                       F.col("num_reviews").cast("long").alias("num_reviews")))
-    _customers(store).merge(changes.withColumn(BATCH, F.lit(batch_id).cast("long")))
+    # Reviewers without a purchase are left out first; a log id has at most one row per part, so logs need no grouping.
+    own_reviews = reviews_all.join(spend_now, reviews_all["user_id"] == spend_now["customer_id"], "inner")
+    logs_of_id = logs_all.select("log_id", F.col("n").alias("logs"))
+    changes = (own_reviews.join(logs_of_id, own_reviews["review_id"] == logs_of_id["log_id"], "inner")
+               .groupBy("customer_id", "amount_spent")
+               .agg(F.sum(F.col("pos") * F.col("logs")).alias("num_pos_reviews"),
+                    F.sum(F.col("n") * F.col("logs")).alias("num_reviews")))
+    _customers(store).merge(changes.withColumn(BATCH, F.lit(batch_id).cast("long")), one_per_key=True)
     if compact_every and (batch_id + 1) % compact_every == 0:
         _snapshot(spark, store, batch_id)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 from collections import Counter
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from starling.plans import star
 from starling.sources.tables import read_raw
-from starling.streaming import merge
+from starling.streaming import batches, merge
+from tests.small_exports import write_small_exports
 from tests.sqlcheck import rows_of_spark
+from tests.test_plans import plan_text
 
 BATCHES = 3
 
@@ -45,6 +48,25 @@ def test_customer_merge_equals_summary_and_is_idempotent(spark, odd, compact_eve
     assert got == Counter(rows_of_spark(star.customer_summary(spark, odd)))
 
 
+def test_customers_whose_logs_arrive_in_several_batches(spark, tmp_path, monkeypatch):
+    write_small_exports(spark, str(tmp_path))
+    reviews, logs, purchases = (read_raw(spark, str(tmp_path), n) for n in ("movie_review", "log_reviews", "user_purchase"))
+    plans = {}
+
+    def write_batch(rows, folder, batch_id):
+        plans[folder.rsplit("/", 1)[-1]] = plan_text(rows)
+        batches.write_batch(rows, folder, batch_id)
+
+    monkeypatch.setattr(merge, "write_batch", write_batch)
+    store, early = str(tmp_path / "store"), F.col("log").contains("Texas")
+    merge.merge_customer_batch(spark, store, 0, reviews, logs.where(early), purchases)
+    assert len(re.findall(r"^\(\d+\) Scan", plans["spend_parts"], re.MULTILINE)) == 1  # purchases are read once
+    assert Counter(rows_of_spark(merge.current_customers(spark, store))) == Counter([("7", 7, 2, 3)])
+    for _ in range(2):  # a repeated batch changes nothing
+        merge.merge_customer_batch(spark, store, 1, logs=logs.where(~early))
+        assert Counter(rows_of_spark(merge.current_customers(spark, store))) == Counter([("7", 7, 2, 4), ("8", 9, 1, 2)])
+
+
 def test_location_keys_never_change(spark, odd):
     dim_dir = tempfile.mkdtemp(prefix="dim-test-") + "/location"
     seen = {}
