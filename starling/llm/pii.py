@@ -26,6 +26,8 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = list(PATTERNS)
+#: A sign that stands in every match of a kind. Looking for it is far cheaper than trying the pattern.
+SIGNS = {"email": "@", "phone": "+"}
 #: A word that can give an entity away: three letters or more.
 WORD = r"\p{L}{3,}+"
 #: Bytes for each telling word in the table that tells which words can be telling ones, and its most bytes in all.
@@ -67,7 +69,8 @@ def find_entities(docs: DataFrame) -> DataFrame:
     Each has start, kind (a number into KINDS), end and match.
     """
     for kind in KINDS:
-        docs = docs.withColumn(f"_{kind}", matches(F.col("text"), PATTERNS[kind]))
+        found = matches(F.col("text"), PATTERNS[kind])
+        docs = docs.withColumn(f"_{kind}", F.when(F.contains("text", F.lit(SIGNS[kind])), found) if kind in SIGNS else found)
     each = [
         F.transform(
             F.filter(F.coalesce(F.col(f"_{kind}"), F.array().cast("array<struct<start:int,end:int,match:string>>")), lambda m: _is_valid(kind, m["match"])),

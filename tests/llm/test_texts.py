@@ -6,6 +6,7 @@ import re
 
 import corpus_pipeline
 from starling.llm import html_text, pii, toxicity
+from tests.test_plans import plan_text
 
 DOCS = "doc_id long, text string, key string, entities string, n_chars int"
 
@@ -174,3 +175,15 @@ def test_pipeline_stages(spark, tmp_path):
     assert set(kept) == {i for i, _, t in rows if not t} | {901, 902}
     assert (kept[901].text, kept[901].n_chars) == ("mail [EMAIL]", 12)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(kept)
+
+
+def test_addresses_and_phone_numbers_are_only_looked_for_beside_their_signs(spark):
+    # All texts are made up for the test.
+    texts = [None, "", "@ + @", "five @ noon, 1 + 1", "a.b@example.org", "call +44 20 7946 0958 or x@y.example", "192.0.2.1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = pii.find_entities(docs)
+    matched = {r.doc_id: [(pii.KINDS[e.kind], e.match) for e in r.entities] for r in found.collect()}
+    assert matched == {0: [], 1: [], 2: [], 3: [], 4: [("email", "a.b@example.org")],
+                       5: [("phone", "+44 20 7946 0958"), ("email", "x@y.example")], 6: [("ip", "192.0.2.1")]}
+    plan = plan_text(found)
+    assert all(re.search(rf"Contains\(text#\d+, {re.escape(sign)}\)", plan) for sign in "@+")
